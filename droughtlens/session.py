@@ -38,11 +38,12 @@ def work_dir(spark: SparkSession) -> str:
     Written tables and checkpoints go there so they survive the loss of an
     executor; a machine-local folder would not.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before writing tables")
+        # Unset: fall back to a folder in the session's warehouse, which a cluster
+        # keeps on shared storage, and record it as the session's checkpoint folder.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/droughtlens_work"
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
