@@ -20,15 +20,45 @@ CASELOADS = (
 )
 
 
-def normalise_reports(reports: DataFrame) -> DataFrame:
-    """Needed columns only; raw county kept as ``raw_county``; NaN caseloads become null."""
-    return reports.select(
+# Above this many distinct raw spellings the names are cleaned row by row instead
+# of through a broadcast lookup table.
+MAX_BROADCAST_NAMES = 1_000_000
+
+
+def with_clean_names(df: DataFrame, raw: str = "raw_county", out: str = "county",
+                     max_broadcast: int = MAX_BROADCAST_NAMES) -> DataFrame:
+    """Add the cleaned name of ``raw`` as ``out``, cleaning each distinct spelling once.
+
+    The distinct spellings are a partial aggregate (each task sends only the names
+    it saw); their number is counted first and the cleaned-name table is broadcast
+    only under ``max_broadcast`` names, so the large side is never shuffled for it.
+    Beyond the limit the expression is evaluated on every row.
+    """
+    names = df.select(F.col(raw).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
+    if names.count() > max_broadcast:
+        return df.withColumn(out, clean_name(raw))
+    table = F.broadcast(names.select("_raw", clean_name("_raw").alias("_clean")))
+    return df.join(table, df[raw] == table["_raw"], "left").withColumn(out, F.col("_clean")).drop("_raw", "_clean")
+
+
+def normalise_reports(reports: DataFrame, lookup_names: bool = True) -> DataFrame:
+    """Needed columns only; raw county kept as ``raw_county``; NaN caseloads become null.
+
+    ``lookup_names`` cleans names through :func:`with_clean_names`; streams, which
+    cannot count ahead, clean row by row.
+    """
+    base = reports.select(
         "report_id", "facility_code",
         F.col("county").alias("raw_county"),
-        clean_name("county").alias("county"),
         "year", "month", "month_num",
         *[nan_to_null(c).alias(c) for c in CASELOADS],
     )
+    if lookup_names:
+        named = with_clean_names(base)
+    else:
+        named = base.withColumn("county", clean_name("raw_county"))
+    return named.select("report_id", "facility_code", "raw_county", "county", "year", "month", "month_num",
+                        *CASELOADS)
 
 
 def is_subtotal(cfg: StudyConfig = DEFAULT_CONFIG):
@@ -45,13 +75,13 @@ def kept_reports(normalised: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> Da
 
 
 def quarantined_reports(normalised: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Reports left out, one row per report_id, with the reason (subtotal before year)."""
+    """Reports left out, one row per report_id (copies are identical), with the reason."""
     reason = F.when(is_subtotal(cfg), F.lit("subtotal")).when(~in_assessment_years(cfg), F.lit("year"))
     return (
         normalised.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("report_id", F.col("raw_county").alias("county"), "year", "reason")
-        .dropDuplicates(["report_id"])
+        .distinct()
     )
 
 
@@ -76,8 +106,13 @@ PREPARED_COLUMNS = (
 
 
 def prepare_assessments(reports: DataFrame, zones: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One labelled row per kept report."""
-    kept = kept_reports(normalise_reports(reports), cfg).drop("raw_county").dropDuplicates(["report_id"])
+    """One labelled row per kept report.
+
+    Copies of a report are identical rows, so a hash ``distinct`` over the pruned
+    columns collapses them (partially, before the shuffle) without the sort that a
+    keep-first-per-id aggregate over text columns would need.
+    """
+    kept = kept_reports(normalise_reports(reports), cfg).drop("raw_county").distinct()
     return label_assessments(kept, zones, cfg).select(*PREPARED_COLUMNS)
 
 

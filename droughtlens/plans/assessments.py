@@ -231,9 +231,12 @@ def table_profile(spark: SparkSession, base_path: str) -> DataFrame:
         ("weather_monthly", s.tables.weather),
         ("climate_indices", s.tables.indices),
     ):
-        keyed = df.select(clean_name("county").alias("county"), "year", F.col("month").cast("string").alias("month"))
-        # Reduce to distinct keys first (a partial aggregate), then count them.
-        keys = keyed.groupBy("county", "year", "month").agg(F.count(F.lit(1)).alias("_rows"))
+        # Reduce to distinct raw keys first (a partial aggregate), clean each once,
+        # then merge the raw keys that clean to the same key.
+        raw = df.groupBy("county", "year", F.col("month").cast("string").alias("month")).agg(
+            F.count(F.lit(1)).alias("_rows"))
+        keys = raw.select(clean_name("county").alias("county"), "year", "month", "_rows").groupBy(
+            "county", "year", "month").agg(F.sum("_rows").alias("_rows"))
         parts.append(keys.agg(
             F.sum("_rows").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
