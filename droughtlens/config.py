@@ -41,7 +41,7 @@ NORMAL_BAND = "Normal"
 
 @dataclass(frozen=True)
 class StudyConfig:
-    """Parameters of one study; the defaults are the reference study's."""
+    """Parameters of one study; the defaults describe the county drought study."""
 
     # Assessment years kept after cleaning.
     assessment_first_year: int = 2016
@@ -75,7 +75,7 @@ class StudyConfig:
     low_rain_fraction: float = 0.25
     # Trailing windows (rows of the panel).
     rainfall_windows: tuple = (3, 6, 9, 12)
-    # True minimum of SPEI-3 instead of the reference's mean-valued minimum.
+    # True minimum of SPEI-3 instead of the default mean-valued minimum.
     true_min_spei03: bool = False
     extra: dict = field(default_factory=dict)
 

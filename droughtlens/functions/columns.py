@@ -42,7 +42,7 @@ def clean_name(c) -> Column:
     """Clean a raw county name: '-', '/', '_' to spaces, drop ASCII apostrophes, trim, title-case.
 
     Inner double spaces and curly apostrophes survive on purpose: such names do not
-    match the zone list, as in the original analysis.
+    match the zone list.
     """
     spaced = F.translate(_col(c), "-/_'", "   ")
     return title_case(trim_white_space(spaced))

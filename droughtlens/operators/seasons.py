@@ -19,8 +19,8 @@ def seasonal_aggregates(panel: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) ->
     """One row per county, zone, year and rainy season with at least one panel row.
 
     Missing values are skipped; a season with no rainfall reading totals 0 while its
-    other rainfall statistics are null. ``min_spei03`` equals ``mean_spei03`` (the
-    original analysis takes the minimum of the already-computed mean) unless
+    other rainfall statistics are null. By default ``min_spei03`` equals ``mean_spei03``
+    (the minimum is taken over the already-computed seasonal mean) unless
     ``cfg.true_min_spei03`` asks for the monthly minimum.
     """
     rain, temp = F.col("total_precip"), F.col("temp")
@@ -63,7 +63,7 @@ def score_seasons(seasonal: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> Dat
     """Baselines over each county's seasons of the panel years, anomalies, bands and flags.
 
     The baseline window has no ordering: it spans every year of the county and
-    season, the row itself and later years included, as in the original analysis.
+    season, the row itself and later years included.
     """
     g = Window.partitionBy("county", "rainy_season")
     base = seasonal.withColumns({

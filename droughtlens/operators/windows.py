@@ -2,7 +2,7 @@
 
 A window of k is the row and the k - 1 rows before it (rows, not calendar months).
 A value is produced only when the window holds k rows and all k values are
-non-null, as zoo's right-aligned ``rollsum``/``rollmean`` with ``fill = NA`` do.
+non-null (a right-aligned rolling sum or mean that fills incomplete windows with null).
 All frames share one partitioning and ordering, so Spark evaluates them with a
 single exchange and a single sort per county.
 """

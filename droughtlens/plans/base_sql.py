@@ -1,8 +1,8 @@
 """Shared stages of the study written as DuckDB SQL, used as independent references.
 
 Each query's reference SQL is ``WITH <STAGES> SELECT ...`` over views named after
-the input tables. The SQL follows the original analysis literally (calendar grid,
-LAG window, two separate left joins) rather than the Spark plans' shortcuts, so
+the input tables. The SQL spells each definition out plainly (calendar grid, LAG
+window, two separate left joins) rather than using the Spark plans' shortcuts, so
 agreement between the two checks the shortcuts too.
 """
 
