@@ -22,7 +22,7 @@ CASELOADS = (
 
 # Above this many distinct raw spellings the names are cleaned row by row instead
 # of through a broadcast lookup table.
-MAX_BROADCAST_NAMES = 1_000_000
+MAX_BROADCAST_NAMES = 200_000
 
 
 def with_clean_names(df: DataFrame, raw: str = "raw_county", out: str = "county",

@@ -13,6 +13,7 @@ from droughtlens.functions import (
     safe_divide,
 )
 from droughtlens.operators.integrate import INTEGRATED_COLUMNS
+from droughtlens.operators.models import fit_random_intercept
 from droughtlens.plans.base_sql import pearson_sql, with_stages
 from droughtlens.plans.study import Study
 from droughtlens.session import new_output_dir
@@ -359,3 +360,24 @@ def integrated_csv_export(spark: SparkSession, base_path: str) -> DataFrame:
     path = new_output_dir(spark, "integrated_csv")
     export_integrated_csv(Study(spark, base_path).integrated, path)
     return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+
+
+MODEL_FEATURES = ("rainfall_anomaly", "vci_anomaly", "mean_spei03")
+MODEL_SCHEMA = (
+    "county_type string, term string, estimate double, std_error double, n_obs long, n_groups long, "
+    "sigma2 double, tau2 double, log_likelihood double"
+)
+
+
+def mixed_model_log_gam(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per zone: random-intercept (county) model of ln(1 + GAM) on seasonal climate anomalies.
+
+    Fixed effects: intercept, rainfall anomaly, VCI anomaly and seasonal SPEI-3;
+    maximum likelihood over a grid of variance ratios. Rows need every value present.
+    """
+    rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull()).withColumn(
+        "log_gam", F.log1p("gam_caseload_6_59"))
+    fits = fit_random_intercept(rows, ["county_type"], "county", "log_gam", list(MODEL_FEATURES))
+    return spark.createDataFrame([tuple(f[k] for k in (
+        "county_type", "term", "estimate", "std_error", "n_obs", "n_groups", "sigma2", "tau2", "log_likelihood"))
+        for f in fits], MODEL_SCHEMA)
