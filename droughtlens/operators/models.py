@@ -64,7 +64,7 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
         complete = complete & F.col(x).isNotNull()
     stats = group_statistics(rows.where(complete), strata, group, y, xs)
     grid = _grid_sums(stats, strata, p).collect()
-    best = {}
+    best, independent = {}, {}
     for r in grid:
         key = tuple(r[s] for s in strata)
         xx = np.zeros((p, p))
@@ -80,6 +80,8 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
             continue
         sigma2 = rss / n
         loglik = -0.5 * (n * (math.log(2 * math.pi * sigma2) + 1) + r["logdet"])
+        if r["lam"] == 0.0:
+            independent[key] = loglik
         if key not in best or loglik > best[key]["loglik"]:
             cov = np.linalg.inv(xx) * sigma2
             best[key] = {"loglik": loglik, "beta": beta, "se": np.sqrt(np.diag(cov)), "sigma2": sigma2,
@@ -91,5 +93,44 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
             out.append({**dict(zip(strata, key)), "term": term, "estimate": float(fit["beta"][i]),
                         "std_error": float(fit["se"][i]), "n_obs": fit["n"], "n_groups": fit["groups"],
                         "sigma2": float(fit["sigma2"]), "tau2": float(fit["tau2"]),
-                        "log_likelihood": float(fit["loglik"])})
+                        "log_likelihood": float(fit["loglik"]),
+                        "log_likelihood_no_group": float(independent.get(key, float("nan")))})
+    return out
+
+
+def variance_inflation(rows: DataFrame, strata: list[str], xs: list[str]) -> list[dict]:
+    """Variance inflation factor of each feature within each stratum (complete rows only).
+
+    The covariance matrix comes from one partial aggregate of sums and cross
+    products; its correlation matrix is inverted per stratum (p × p).
+    """
+    complete = F.lit(True)
+    for x in xs:
+        complete = complete & F.col(x).isNotNull()
+    cols = [F.col(x).cast("double") for x in xs]
+    p = len(xs)
+    aggs = [F.count(F.lit(1)).cast("double").alias("n")]
+    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(cols[a] * cols[b]).alias(f"ss{a}_{b}") for a, b in _pairs(p)]
+    out = []
+    for r in rows.where(complete).groupBy(*strata).agg(*aggs).collect():
+        n = r["n"]
+        if n < 2:
+            continue
+        mean = np.array([r[f"s{i}"] / n for i in range(p)])
+        cov = np.zeros((p, p))
+        for a, b in _pairs(p):
+            cov[a, b] = cov[b, a] = (r[f"ss{a}_{b}"] - n * mean[a] * mean[b]) / (n - 1)
+        sd = np.sqrt(np.diag(cov))
+        if np.any(sd == 0):
+            continue
+        corr = cov / np.outer(sd, sd)
+        if np.linalg.matrix_rank(corr) < p:
+            continue
+        vif = np.diag(np.linalg.inv(corr))
+        eig = np.linalg.eigvalsh(corr)
+        row = dict(zip(strata, (r[s] for s in strata)))
+        for x, v in zip(xs, vif):
+            out.append({**row, "diagnostic": f"vif_{x}", "value": float(v)})
+        out.append({**row, "diagnostic": "condition_number", "value": float(math.sqrt(eig.max() / eig.min()))})
     return out

@@ -13,7 +13,7 @@ from droughtlens.functions import (
     safe_divide,
 )
 from droughtlens.operators.integrate import INTEGRATED_COLUMNS
-from droughtlens.operators.models import fit_random_intercept
+from droughtlens.operators.models import fit_random_intercept, variance_inflation
 from droughtlens.plans.base_sql import pearson_sql, with_stages
 from droughtlens.plans.study import Study
 from droughtlens.session import new_output_dir
@@ -381,3 +381,41 @@ def mixed_model_log_gam(spark: SparkSession, base_path: str) -> DataFrame:
     return spark.createDataFrame([tuple(f[k] for k in (
         "county_type", "term", "estimate", "std_error", "n_obs", "n_groups", "sigma2", "tau2", "log_likelihood"))
         for f in fits], MODEL_SCHEMA)
+
+
+def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per zone: checks behind the caseload models, one row per diagnostic.
+
+    - ``lr_county_effect``: likelihood-ratio statistic of the county random intercept
+      (2 × gain in log likelihood over the model without it; 0 means no county effect),
+      with ``sigma2``, ``tau2`` and ``icc`` (share of variance between counties);
+    - ``dispersion_gam`` and ``dispersion_pbw``: variance over mean of the GAM and
+      maternal caseloads (above 1 is overdispersion, the case for negative-binomial
+      rather than Poisson counts);
+    - ``vif_<feature>`` and ``condition_number``: collinearity of the model features.
+    """
+    s = Study(spark, base_path)
+    rows = s.integrated.where(F.col("county_type").isNotNull()).withColumn("log_gam", F.log1p("gam_caseload_6_59"))
+    out = []
+    fits = {f["county_type"]: f for f in fit_random_intercept(rows, ["county_type"], "county", "log_gam",
+                                                                list(MODEL_FEATURES)) if f["term"] == "intercept"}
+    for zone, f in fits.items():
+        total = f["sigma2"] + f["tau2"]
+        out += [
+            (zone, "lr_county_effect", 2 * (f["log_likelihood"] - f["log_likelihood_no_group"])),
+            (zone, "sigma2", f["sigma2"]),
+            (zone, "tau2", f["tau2"]),
+            (zone, "icc", f["tau2"] / total if total > 0 else None),
+            (zone, "n_obs", float(f["n_obs"])),
+        ]
+    moments = s.prepared.where(F.col("county_type").isNotNull()).groupBy("county_type").agg(
+        safe_divide(F.var_samp("gam_caseload_6_59"), F.avg("gam_caseload_6_59")).alias("dispersion_gam"),
+        safe_divide(F.var_samp("pregnant_breastfeeding_women_caseload"),
+                    F.avg("pregnant_breastfeeding_women_caseload")).alias("dispersion_pbw"),
+    ).collect()
+    for r in moments:
+        out += [(r["county_type"], "dispersion_gam", r["dispersion_gam"]),
+                (r["county_type"], "dispersion_pbw", r["dispersion_pbw"])]
+    out += [(v["county_type"], v["diagnostic"], v["value"])
+            for v in variance_inflation(rows, ["county_type"], list(MODEL_FEATURES))]
+    return spark.createDataFrame(out, "county_type string, diagnostic string, value double")

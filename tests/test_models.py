@@ -57,3 +57,22 @@ def test_matches_brute_force(spark):
     assert fits["x"]["log_likelihood"] == pytest.approx(loglik, rel=1e-9)
     assert fits["x"]["n_obs"] == 37 and fits["x"]["n_groups"] == 6
     assert tau2 > 0
+
+
+def test_variance_inflation_matches_numpy(spark):
+    from droughtlens.operators.models import variance_inflation
+
+    # Made-up correlated features; one row with a missing value is left out.
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=40)
+    b = 0.8 * a + rng.normal(scale=0.5, size=40)
+    c = rng.normal(size=40)
+    rows = [("Z", float(x), float(y), float(z)) for x, y, z in zip(a, b, c)] + [("Z", None, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "zone string, a double, b double, c double")
+    got = {d["diagnostic"]: d["value"] for d in variance_inflation(df, ["zone"], ["a", "b", "c"])}
+    corr = np.corrcoef(np.vstack([a, b, c]))
+    expected = np.diag(np.linalg.inv(corr))
+    for name, v in zip(["a", "b", "c"], expected):
+        assert got[f"vif_{name}"] == pytest.approx(v, rel=1e-9)
+    eig = np.linalg.eigvalsh(corr)
+    assert got["condition_number"] == pytest.approx(np.sqrt(eig.max() / eig.min()), rel=1e-9)
