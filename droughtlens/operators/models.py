@@ -134,3 +134,47 @@ def variance_inflation(rows: DataFrame, strata: list[str], xs: list[str]) -> lis
             out.append({**row, "diagnostic": f"vif_{x}", "value": float(v)})
         out.append({**row, "diagnostic": "condition_number", "value": float(math.sqrt(eig.max() / eig.min()))})
     return out
+
+
+# Candidate thresholds of a standardized stress measure: -2.0 to 2.0 in steps of 0.1.
+THRESHOLD_GRID = tuple(round(k / 10, 1) for k in range(-20, 21))
+
+
+def hinge_threshold(rows: DataFrame, strata: list[str], x: str, y: str, grid=THRESHOLD_GRID) -> list[dict]:
+    """Per stratum, the threshold t where y's slope on x changes: y = a + b x + c max(x - t, 0).
+
+    Rows are first reduced to (stratum, x) with n, Σy, Σy² (x takes few values);
+    the grid of t is then expanded over that small table and the least-squares
+    sums for every t come from one aggregate. The driver solves a 3 × 3 system per
+    stratum and threshold and keeps the one with the least residual sum of squares.
+    """
+    xs = F.col(x).cast("double")
+    ys = F.col(y).cast("double")
+    reduced = rows.where(xs.isNotNull() & ys.isNotNull()).groupBy(*strata, xs.alias("_x")).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"), F.sum(ys).alias("_sy"), F.sum(ys * ys).alias("_syy"))
+    t = F.col("_t")
+    feats = [F.lit(1.0), F.col("_x"), F.greatest(F.col("_x") - t, F.lit(0.0))]
+    with_grid = reduced.withColumn("_t", F.explode(F.array(*[F.lit(float(v)) for v in grid])))
+    aggs = [F.sum("_n").alias("n"), F.sum("_syy").alias("yy")]
+    aggs += [F.sum(F.col("_n") * feats[a] * feats[b]).alias(f"xx{a}_{b}") for a, b in _pairs(3)]
+    aggs += [F.sum(feats[a] * F.col("_sy")).alias(f"xy{a}") for a in range(3)]
+    sums = with_grid.groupBy(*strata, "_t").agg(*aggs).collect()
+    best = {}
+    for r in sums:
+        key = tuple(r[s] for s in strata)
+        xx = np.zeros((3, 3))
+        for a, b in _pairs(3):
+            xx[a, b] = xx[b, a] = r[f"xx{a}_{b}"]
+        xy = np.array([r[f"xy{a}"] for a in range(3)])
+        if r["n"] < 4 or np.linalg.matrix_rank(xx) < 3:
+            continue
+        coef = np.linalg.solve(xx, xy)
+        rss = r["yy"] - 2 * coef @ xy + coef @ xx @ coef
+        # The straight line (no hinge) from the first two features, for comparison.
+        line = np.linalg.solve(xx[:2, :2], xy[:2])
+        rss_line = r["yy"] - 2 * line @ xy[:2] + line @ xx[:2, :2] @ line
+        if key not in best or rss < best[key]["rss"]:
+            best[key] = {**dict(zip(strata, key)), "threshold": float(r["_t"]), "intercept": float(coef[0]),
+                         "slope_below": float(coef[1]), "slope_above": float(coef[1] + coef[2]),
+                         "rss": float(rss), "rss_linear": float(rss_line), "n": int(r["n"])}
+    return list(best.values())

@@ -13,7 +13,7 @@ from droughtlens.functions import (
     safe_divide,
 )
 from droughtlens.operators.integrate import INTEGRATED_COLUMNS
-from droughtlens.operators.models import fit_random_intercept, variance_inflation
+from droughtlens.operators.models import fit_random_intercept, hinge_threshold, variance_inflation
 from droughtlens.plans.base_sql import pearson_sql, with_stages
 from droughtlens.plans.study import Study
 from droughtlens.session import new_output_dir
@@ -419,3 +419,26 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
     out += [(v["county_type"], v["diagnostic"], v["value"])
             for v in variance_inflation(rows, ["county_type"], list(MODEL_FEATURES))]
     return spark.createDataFrame(out, "county_type string, diagnostic string, value double")
+
+
+def maternal_caseload_threshold(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per zone: the drought-stress level above which maternal caseloads rise faster.
+
+    Stress is the negated seasonal rainfall anomaly (higher is drier); the response
+    is ln(1 + pregnant and breastfeeding women's caseload). A hinge regression is
+    fitted for each threshold of a fixed grid and the best fit is kept;
+    ``rss_linear`` is the straight-line fit, so ``1 - rss / rss_linear`` is the share
+    of residual variance the bend explains.
+    """
+    rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull()).select(
+        "county_type",
+        (-F.col("rainfall_anomaly")).alias("stress"),
+        F.log1p("pregnant_breastfeeding_women_caseload").alias("log_pbw"),
+    )
+    fits = hinge_threshold(rows, ["county_type"], "stress", "log_pbw")
+    cols = ("county_type", "threshold", "intercept", "slope_below", "slope_above", "rss", "rss_linear", "n")
+    return spark.createDataFrame(
+        [tuple(f[c] for c in cols) for f in fits],
+        "county_type string, threshold double, intercept double, slope_below double, slope_above double, "
+        "rss double, rss_linear double, n long",
+    )

@@ -76,3 +76,29 @@ def test_variance_inflation_matches_numpy(spark):
         assert got[f"vif_{name}"] == pytest.approx(v, rel=1e-9)
     eig = np.linalg.eigvalsh(corr)
     assert got["condition_number"] == pytest.approx(np.sqrt(eig.max() / eig.min()), rel=1e-9)
+
+
+def test_hinge_threshold_matches_least_squares(spark):
+    from droughtlens.operators.models import THRESHOLD_GRID, hinge_threshold
+
+    # Made-up response that bends upward at x = 0.5, with repeated x values and noise.
+    rng = np.random.default_rng(11)
+    x = np.round(rng.uniform(-2, 2, 300), 1)
+    y = 1.0 + 0.2 * x + 1.5 * np.maximum(x - 0.5, 0) + rng.normal(0, 0.1, 300)
+    rows = [("Z", float(a), float(b)) for a, b in zip(x, y)] + [("Z", None, 3.0)]
+    df = spark.createDataFrame(rows, "zone string, x double, y double")
+    got = hinge_threshold(df, ["zone"], "x", "y")[0]
+    best = None
+    for t in THRESHOLD_GRID:
+        design = np.column_stack([np.ones_like(x), x, np.maximum(x - t, 0)])
+        if np.linalg.matrix_rank(design) < 3:
+            continue
+        coef, *_ = np.linalg.lstsq(design, y, rcond=None)
+        rss = float(((y - design @ coef) ** 2).sum())
+        if best is None or rss < best[0]:
+            best = (rss, t, coef)
+    assert got["threshold"] == best[1] == 0.5
+    assert got["rss"] == pytest.approx(best[0], rel=1e-6)
+    assert got["slope_below"] == pytest.approx(best[2][1], rel=1e-6)
+    assert got["slope_above"] == pytest.approx(best[2][1] + best[2][2], rel=1e-6)
+    assert got["n"] == 300
