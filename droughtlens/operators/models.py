@@ -178,3 +178,106 @@ def hinge_threshold(rows: DataFrame, strata: list[str], x: str, y: str, grid=THR
                          "slope_below": float(coef[1]), "slope_above": float(coef[1] + coef[2]),
                          "rss": float(rss), "rss_linear": float(rss_line), "n": int(r["n"])}
     return list(best.values())
+
+
+def _zone_map(values: dict) -> F.Column:
+    """Literal map from stratum value to a number (strata are few: zones)."""
+    pairs = []
+    for k, v in values.items():
+        pairs += [F.lit(k), F.lit(float(v))]
+    return F.create_map(*pairs)
+
+
+def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list[str], spark_checkpoint,
+                     max_iter: int = 30, tol: float = 1e-7) -> list[dict]:
+    """Negative-binomial counts with a log link and a random intercept per group, per stratum.
+
+    Fitted by penalized quasi-likelihood: each iteration forms the IRLS working
+    response and weights (variance μ + μ²/θ), fits the weighted random-intercept
+    model from per-group sums with the variance of the group effect chosen on a
+    grid, predicts the group effects, and re-estimates θ by moments. Covariates are
+    constant within a cell (stratum, group, covariate values), so the rows are
+    reduced once to cells holding n, Σy and Σy²; the iterations run on that table,
+    checkpointed with ``spark_checkpoint`` to cut its lineage each round.
+    """
+    p = len(xs) + 1
+    complete = F.col(y).isNotNull() & F.col(stratum).isNotNull()
+    for x in xs:
+        complete = complete & F.col(x).isNotNull()
+    yc = F.col(y).cast("double")
+    cells = rows.where(complete).groupBy(stratum, group, *[F.col(x).cast("double").alias(f"x{i + 1}")
+                                                           for i, x in enumerate(xs)]).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(yc).alias("sy"), F.sum(yc * yc).alias("syy"))
+    cells = cells.withColumns({"x0": F.lit(1.0), "eta": F.log(F.col("sy") / F.col("n") + 0.5)})
+    cells = spark_checkpoint(cells)
+    xcols = [F.col(f"x{i}") for i in range(p)]
+    theta = {r[stratum]: 1.0 for r in cells.select(stratum).distinct().collect()}
+    beta = {k: np.zeros(p) for k in theta}
+    fits = {}
+    for iteration in range(1, max_iter + 1):
+        mu = F.exp("eta")
+        w = mu / (1 + mu / _zone_map(theta)[F.col(stratum)])
+        resid = (F.col("sy") - F.col("n") * mu) / mu
+        sum_z = F.col("n") * F.col("eta") + resid
+        sum_zz = (F.col("n") * F.col("eta") ** 2 + 2 * F.col("eta") * resid
+                  + (F.col("syy") - 2 * mu * F.col("sy") + F.col("n") * mu * mu) / (mu * mu))
+        aggs = [F.sum(F.col("n") * w).alias("W"), F.sum(w * sum_z).alias("swz"), F.sum(w * sum_zz).alias("swzz")]
+        aggs += [F.sum(F.col("n") * w * xcols[a]).alias(f"swx{a}") for a in range(p)]
+        aggs += [F.sum(w * xcols[a] * sum_z).alias(f"swxz{a}") for a in range(p)]
+        aggs += [F.sum(F.col("n") * w * xcols[a] * xcols[b]).alias(f"swxx{a}_{b}") for a, b in _pairs(p)]
+        groups = cells.groupBy(stratum, group).agg(*aggs)
+        tau = F.col("tau2")
+        c = tau / (1 + tau * F.col("W"))
+        gaggs = [F.sum(F.log1p(tau * F.col("W"))).alias("logdet"),
+                 F.sum(F.col("swzz") - c * F.col("swz") ** 2).alias("zz"), F.count(F.lit(1)).alias("groups")]
+        gaggs += [F.sum(F.col(f"swxz{a}") - c * F.col(f"swx{a}") * F.col("swz")).alias(f"b{a}") for a in range(p)]
+        gaggs += [F.sum(F.col(f"swxx{a}_{b}") - c * F.col(f"swx{a}") * F.col(f"swx{b}")).alias(f"A{a}_{b}")
+                  for a, b in _pairs(p)]
+        grid = groups.withColumn("tau2", F.explode(F.array(*[F.lit(v) for v in RATIO_GRID]))).groupBy(
+            stratum, "tau2").agg(*gaggs).collect()
+        best = {}
+        for r in grid:
+            a_mat = np.zeros((p, p))
+            for a, b in _pairs(p):
+                a_mat[a, b] = a_mat[b, a] = r[f"A{a}_{b}"]
+            bvec = np.array([r[f"b{a}"] for a in range(p)])
+            if np.linalg.matrix_rank(a_mat) < p:
+                continue
+            est = np.linalg.solve(a_mat, bvec)
+            ll = -0.5 * (r["logdet"] + r["zz"] - 2 * est @ bvec + est @ a_mat @ est)
+            k = r[stratum]
+            if k not in best or ll > best[k]["ll"]:
+                best[k] = {"ll": ll, "beta": est, "tau2": r["tau2"], "cov": np.linalg.inv(a_mat),
+                           "groups": r["groups"]}
+        change = max(float(np.max(np.abs(best[k]["beta"] - beta[k]))) for k in best)
+        beta = {k: best[k]["beta"] for k in best}
+        tau2 = {k: best[k]["tau2"] for k in best}
+        beta_cols = [_zone_map({k: v[a] for k, v in beta.items()})[F.col(stratum)] for a in range(p)]
+        tau_col = _zone_map(tau2)[F.col(stratum)]
+        linear = sum(beta_cols[a] * F.col(f"swx{a}") for a in range(p))
+        effects = groups.select(stratum, group, (tau_col / (1 + tau_col * F.col("W")) * (F.col("swz") - linear))
+                                .alias("u"))
+        fixed = sum(beta_cols[a] * xcols[a] for a in range(p))
+        cells = spark_checkpoint(
+            cells.drop("eta").join(effects, [stratum, group], "left")
+            .withColumn("eta", fixed + F.coalesce(F.col("u"), F.lit(0.0))).drop("u"))
+        mu = F.exp("eta")
+        moments = cells.groupBy(stratum).agg(
+            F.sum(F.col("n") * mu * mu).alias("m2"),
+            F.sum(F.col("syy") - 2 * mu * F.col("sy") + F.col("n") * mu * mu - F.col("n") * mu).alias("excess"),
+            F.sum("n").alias("n")).collect()
+        for r in moments:
+            theta[r[stratum]] = r["m2"] / r["excess"] if r["excess"] > 0 else 1e8
+        fits = {k: {**best[k], "theta": theta[k], "iterations": iteration,
+                    "n": next(int(m["n"]) for m in moments if m[stratum] == k)} for k in best}
+        if change < tol:
+            break
+    out = []
+    terms = ["intercept"] + list(xs)
+    for k, f in fits.items():
+        se = np.sqrt(np.diag(f["cov"]))
+        for i, term in enumerate(terms):
+            out.append({stratum: k, "term": term, "estimate": float(f["beta"][i]), "std_error": float(se[i]),
+                        "theta": float(f["theta"]), "tau2": float(f["tau2"]), "n_obs": f["n"],
+                        "n_groups": int(f["groups"]), "iterations": f["iterations"]})
+    return out

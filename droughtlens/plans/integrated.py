@@ -13,10 +13,15 @@ from droughtlens.functions import (
     safe_divide,
 )
 from droughtlens.operators.integrate import INTEGRATED_COLUMNS
-from droughtlens.operators.models import fit_random_intercept, hinge_threshold, variance_inflation
+from droughtlens.operators.models import (
+    fit_negbin_mixed,
+    fit_random_intercept,
+    hinge_threshold,
+    variance_inflation,
+)
 from droughtlens.plans.base_sql import pearson_sql, with_stages
 from droughtlens.plans.study import Study
-from droughtlens.session import new_output_dir
+from droughtlens.session import checkpointer, new_output_dir
 from droughtlens.sources import write_csv
 
 
@@ -442,3 +447,21 @@ def maternal_caseload_threshold(spark: SparkSession, base_path: str) -> DataFram
         "county_type string, threshold double, intercept double, slope_below double, slope_above double, "
         "rss double, rss_linear double, n long",
     )
+
+
+def negbin_mixed_caseloads(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per zone: negative-binomial model of GAM case counts with a county random intercept.
+
+    log E[GAM] = intercept + rainfall anomaly + VCI anomaly + seasonal SPEI-3 + county
+    effect; ``theta`` is the negative-binomial size (variance μ + μ²/θ) and ``tau2``
+    the variance of the county effect on the log scale.
+    """
+    rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull())
+    fits = fit_negbin_mixed(rows, "county_type", "county", "gam_caseload_6_59", list(MODEL_FEATURES),
+                            checkpointer(spark))
+    cols = ("county_type", "term", "estimate", "std_error", "theta", "tau2", "n_obs", "n_groups", "iterations")
+    return spark.createDataFrame(
+        [tuple(f[c] for c in cols) for f in fits],
+        "county_type string, term string, estimate double, std_error double, theta double, tau2 double, "
+        "n_obs long, n_groups long, iterations int",
+    )

@@ -53,3 +53,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run's output."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointer(spark: SparkSession):
+    """A function that checkpoints a DataFrame into the shared work folder (cutting its lineage)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/checkpoints")
+
+    def checkpoint(df):
+        return df.checkpoint(eager=True)
+
+    return checkpoint

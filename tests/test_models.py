@@ -102,3 +102,76 @@ def test_hinge_threshold_matches_least_squares(spark):
     assert got["slope_below"] == pytest.approx(best[2][1], rel=1e-6)
     assert got["slope_above"] == pytest.approx(best[2][1] + best[2][2], rel=1e-6)
     assert got["n"] == 300
+
+
+def _negbin_brute_force(x, y, g, max_iter=30, tol=1e-7):
+    """The same penalized quasi-likelihood fit on raw rows with dense matrices per group."""
+    p = x.shape[1]
+    keys = {}
+    for i in range(len(y)):
+        keys.setdefault((g[i], tuple(x[i])), []).append(i)
+    eta = np.zeros(len(y))
+    for idx in keys.values():
+        eta[idx] = math.log(y[idx].mean() + 0.5)
+    theta, beta = 1.0, np.zeros(p)
+    groups = sorted(set(g))
+    for it in range(1, max_iter + 1):
+        mu = np.exp(eta)
+        w = mu / (1 + mu / theta)
+        z = eta + (y - mu) / mu
+        best = None
+        for tau2 in RATIO_GRID:
+            a_mat, bvec, quad, logdet = np.zeros((p, p)), np.zeros(p), 0.0, 0.0
+            for j in groups:
+                m = g == j
+                wj = w[m]
+                v_inv = np.diag(wj) - tau2 / (1 + tau2 * wj.sum()) * np.outer(wj, wj)
+                a_mat += x[m].T @ v_inv @ x[m]
+                bvec += x[m].T @ v_inv @ z[m]
+                quad += z[m] @ v_inv @ z[m]
+                logdet += math.log1p(tau2 * wj.sum())
+            est = np.linalg.solve(a_mat, bvec)
+            ll = -0.5 * (logdet + quad - 2 * est @ bvec + est @ a_mat @ est)
+            if best is None or ll > best[0]:
+                best = (ll, est, tau2)
+        change = np.max(np.abs(best[1] - beta))
+        beta, tau2 = best[1], best[2]
+        eta = x @ beta
+        for j in groups:
+            m = g == j
+            c = tau2 / (1 + tau2 * w[m].sum())
+            eta[m] += c * (w[m] @ z[m] - w[m] @ (x[m] @ beta))
+        mu = np.exp(eta)
+        excess = ((y - mu) ** 2 - mu).sum()
+        theta = (mu * mu).sum() / excess if excess > 0 else 1e8
+        if change < tol:
+            break
+    return beta, theta, tau2, it
+
+
+def test_negbin_mixed_matches_brute_force(spark, tmp_dir):
+    from droughtlens.operators.models import fit_negbin_mixed
+
+    # Made-up counts: 8 groups with random effects, covariates constant within small cells.
+    rng = np.random.default_rng(7)
+    xs, ys, gs = [], [], []
+    for j in range(8):
+        u = rng.normal(0, 0.4)
+        for _ in range(4):
+            x1 = round(float(rng.normal()), 3)
+            mu = math.exp(2.0 + 0.3 * x1 + u)
+            for _ in range(int(rng.integers(1, 6))):
+                xs.append(x1)
+                ys.append(float(rng.negative_binomial(2.0, 2.0 / (2.0 + mu))))
+                gs.append(f"g{j}")
+    rows = [("Z", gj, xv, yv) for gj, xv, yv in zip(gs, xs, ys)]
+    df = spark.createDataFrame(rows, "zone string, grp string, x double, y double")
+    spark.sparkContext.setCheckpointDir(f"{tmp_dir}/ck")
+    fits = {f["term"]: f for f in fit_negbin_mixed(df, "zone", "grp", "y", ["x"], lambda d: d.checkpoint())}
+    x = np.column_stack([np.ones(len(xs)), np.array(xs)])
+    beta, theta, tau2, iterations = _negbin_brute_force(x, np.array(ys), np.array(gs))
+    assert fits["intercept"]["estimate"] == pytest.approx(beta[0], rel=1e-6)
+    assert fits["x"]["estimate"] == pytest.approx(beta[1], rel=1e-6)
+    assert fits["x"]["theta"] == pytest.approx(theta, rel=1e-6)
+    assert fits["x"]["tau2"] == pytest.approx(tau2, rel=1e-9)
+    assert fits["x"]["iterations"] == iterations
