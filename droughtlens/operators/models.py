@@ -19,6 +19,7 @@ import math
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 # Variance ratios tried: 0 (no group effect) and a log-spaced grid from 1e-4 to 1e4.
@@ -85,14 +86,14 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
         if key not in best or loglik > best[key]["loglik"]:
             cov = np.linalg.inv(xx) * sigma2
             best[key] = {"loglik": loglik, "beta": beta, "se": np.sqrt(np.diag(cov)), "sigma2": sigma2,
-                         "tau2": r["lam"] * sigma2, "n": int(n), "groups": int(r["groups"])}
+                         "tau2": r["lam"] * sigma2, "ratio": r["lam"], "n": int(n), "groups": int(r["groups"])}
     out = []
     terms = ["intercept"] + list(xs)
     for key, fit in best.items():
         for i, term in enumerate(terms):
             out.append({**dict(zip(strata, key)), "term": term, "estimate": float(fit["beta"][i]),
                         "std_error": float(fit["se"][i]), "n_obs": fit["n"], "n_groups": fit["groups"],
-                        "sigma2": float(fit["sigma2"]), "tau2": float(fit["tau2"]),
+                        "sigma2": float(fit["sigma2"]), "tau2": float(fit["tau2"]), "ratio": fit["ratio"],
                         "log_likelihood": float(fit["loglik"]),
                         "log_likelihood_no_group": float(independent.get(key, float("nan")))})
     return out
@@ -281,3 +282,162 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
                         "theta": float(f["theta"]), "tau2": float(f["tau2"]), "n_obs": f["n"],
                         "n_groups": int(f["groups"]), "iterations": f["iterations"]})
     return out
+
+
+def fold_of(key: str, folds: int) -> F.Column:
+    """Cross-validation fold of a row: a hash of ``key`` modulo ``folds``.
+
+    The same key always lands in the same fold, whatever the partitioning or the
+    order of the rows, so the folds are reproducible across runs and clusters.
+    """
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(folds)).cast("int")
+
+
+def _params_frame(rows: DataFrame, strata: list[str], fits: list[dict], p: int) -> DataFrame:
+    """One row per stratum with the fitted coefficients b0..b{p-1}, λ = τ²/σ² and σ."""
+    by_stratum = {}
+    for f in fits:
+        key = tuple(f[s] for s in strata)
+        by_stratum.setdefault(key, {"sigma2": f["sigma2"], "ratio": f["ratio"], "beta": []})["beta"].append(
+            f["estimate"])
+    fields = [rows.schema[s] for s in strata]
+    schema = ", ".join([f"`{fld.name}` {fld.dataType.simpleString()}" for fld in fields]
+                       + [f"b{a} double" for a in range(p)] + ["lam double", "sigma double"])
+    data = [(*key, *v["beta"], v["ratio"], math.sqrt(v["sigma2"])) for key, v in by_stratum.items()]
+    return rows.sparkSession.createDataFrame(data, schema)
+
+
+def conditional_residuals(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str],
+                          fits: list[dict]) -> list[dict]:
+    """Per stratum: moments and tail shares of the residuals y − xᵀβ − û_group of a fitted model.
+
+    ``fits`` is the output of :func:`fit_random_intercept` on the same rows. The
+    predicted group effect û_j = c_j (Σy − Σxᵀβ) comes from the per-group sums (a
+    table of groups, joined back by size-adaptive join); one more pass over the rows
+    sums the powers of the residual and counts those beyond 2σ and 3σ (about 4.6%
+    and 0.3% for normal errors).
+    """
+    p = len(xs) + 1
+    complete = F.col(y).isNotNull()
+    for x in [*xs, *strata]:
+        complete = complete & F.col(x).isNotNull()
+    live = rows.where(complete)
+    params = _params_frame(rows, strata, fits, p)
+    bcols = [F.col(f"b{a}") for a in range(p)]
+    lam = F.col("lam")
+    stats = group_statistics(live, strata, group, y, xs).join(params, strata)
+    effects = stats.select(
+        *[F.col(s).alias(f"_e_{s}") for s in strata], F.col(group).alias("_e_g"),
+        (lam / (1 + F.col("n") * lam) * (F.col("sy") - sum(bcols[a] * F.col(f"sx{a}") for a in range(p))))
+        .alias("_u"))
+    cond = F.col(group).eqNullSafe(F.col("_e_g"))
+    for s in strata:
+        cond = cond & (F.col(s) == F.col(f"_e_{s}"))
+    xcols = [F.lit(1.0)] + [F.col(x).cast("double") for x in xs]
+    resid = live.join(effects, cond).join(params, strata).select(
+        *strata,
+        (F.col(y).cast("double") - sum(bcols[a] * xcols[a] for a in range(p)) - F.col("_u")).alias("_r"),
+        F.col("sigma"))
+    r = F.col("_r")
+    z = F.abs(r) / F.col("sigma")
+    sums = resid.groupBy(*strata).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2"),
+        F.sum(r * r * r).alias("s3"), F.sum(r * r * r * r).alias("s4"),
+        F.sum(F.when(z > 2, 1).otherwise(0)).alias("over2"), F.sum(F.when(z > 3, 1).otherwise(0)).alias("over3"),
+    ).collect()
+    out = []
+    for row in sums:
+        n = row["n"]
+        mean = row["s1"] / n
+        e2, e3, e4 = row["s2"] / n, row["s3"] / n, row["s4"] / n
+        m2 = e2 - mean ** 2
+        m3 = e3 - 3 * mean * e2 + 2 * mean ** 3
+        m4 = e4 - 4 * mean * e3 + 6 * mean ** 2 * e2 - 3 * mean ** 4
+        out.append({
+            **{s: row[s] for s in strata}, "residual_mean": mean, "residual_sd": math.sqrt(max(m2, 0.0)),
+            "residual_skewness": m3 / m2 ** 1.5 if m2 > 0 else None,
+            "residual_excess_kurtosis": m4 / m2 ** 2 - 3 if m2 > 0 else None,
+            "share_beyond_2sd": row["over2"] / n, "share_beyond_3sd": row["over3"] / n,
+        })
+    return out
+
+
+def cross_validate_ratio(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str], fold_key: str,
+                         folds: int = 5, grid=RATIO_GRID) -> list[dict]:
+    """K-fold cross-validated prediction error of the random-intercept model for each variance ratio λ.
+
+    For fold f and ratio λ the model is fitted on the other folds (coefficients from
+    the λ-weighted training sums, group effects predicted from each group's training
+    rows) and scored on fold f, where a held-out row's prediction is xᵀβ + û_group.
+    Everything reduces to per (stratum, group, fold) sums: training sums are group
+    totals minus the fold's own, and a fold's squared error expands into its sums.
+    Returns one dict per stratum and λ with ``n`` (scored rows) and ``rmse``.
+    """
+    p = len(xs) + 1
+    complete = F.col(y).isNotNull()
+    for x in [*xs, *strata]:
+        complete = complete & F.col(x).isNotNull()
+    tagged = rows.where(complete).withColumn("_fold", fold_of(fold_key, folds))
+    cells = group_statistics(tagged, strata + [group], "_fold", y, xs)
+    stat_cols = ["n", "sy", "syy"] + [f"sx{a}" for a in range(p)] + [f"sxy{a}" for a in range(p)] + [
+        f"sxx{a}_{b}" for a, b in _pairs(p)]
+    in_group = Window.partitionBy(*strata, group)
+    cells = cells.withColumns({f"t_{c}": F.sum(c).over(in_group) for c in stat_cols}).withColumn(
+        "_first", F.col("_fold") == F.min("_fold").over(in_group))
+    cells = cells.select("*", F.posexplode(F.array(*[F.lit(float(v)) for v in grid])).alias("_k", "lam"))
+    lam = F.col("lam")
+
+    def tr(c):
+        return F.col(f"t_{c}") - F.col(c)
+
+    c_full = lam / (1 + F.col("t_n") * lam)
+    c_tr = lam / (1 + tr("n") * lam)
+    aggs = []
+    for a, b in _pairs(p):
+        full = F.col(f"t_sxx{a}_{b}") - c_full * F.col(f"t_sx{a}") * F.col(f"t_sx{b}")
+        train = tr(f"sxx{a}_{b}") - c_tr * tr(f"sx{a}") * tr(f"sx{b}")
+        aggs += [F.sum(F.when(F.col("_first"), full).otherwise(0.0)).alias(f"fxx{a}_{b}"),
+                 F.sum(full - train).alias(f"dxx{a}_{b}")]
+    for a in range(p):
+        full = F.col(f"t_sxy{a}") - c_full * F.col(f"t_sx{a}") * F.col("t_sy")
+        train = tr(f"sxy{a}") - c_tr * tr(f"sx{a}") * tr("sy")
+        aggs += [F.sum(F.when(F.col("_first"), full).otherwise(0.0)).alias(f"fxy{a}"),
+                 F.sum(full - train).alias(f"dxy{a}")]
+    sums = cells.groupBy(*strata, "_k", "_fold").agg(*aggs).collect()
+    # Training sums of fold f: all groups' full-data sums minus what fold f's rows take away.
+    full_sums = {}
+    for r in sums:
+        key = (tuple(r[s] for s in strata), r["_k"])
+        acc = full_sums.setdefault(key, [np.zeros((p, p)), np.zeros(p)])
+        for a, b in _pairs(p):
+            acc[0][a, b] += r[f"fxx{a}_{b}"]
+            if a != b:
+                acc[0][b, a] += r[f"fxx{a}_{b}"]
+        acc[1] += np.array([r[f"fxy{a}"] for a in range(p)])
+    betas = []
+    for r in sums:
+        key = tuple(r[s] for s in strata)
+        xx, xy = full_sums[(key, r["_k"])]
+        xx, xy = xx.copy(), xy.copy()
+        for a, b in _pairs(p):
+            xx[a, b] -= r[f"dxx{a}_{b}"]
+            if a != b:
+                xx[b, a] -= r[f"dxx{a}_{b}"]
+        xy -= np.array([r[f"dxy{a}"] for a in range(p)])
+        if np.linalg.matrix_rank(xx) < p:
+            continue
+        betas.append((*key, r["_k"], r["_fold"], *[float(v) for v in np.linalg.solve(xx, xy)]))
+    fields = [rows.schema[s] for s in strata]
+    schema = ", ".join([f"`{fld.name}` {fld.dataType.simpleString()}" for fld in fields]
+                       + ["_k int", "_fold int"] + [f"b{a} double" for a in range(p)])
+    beta_df = rows.sparkSession.createDataFrame(betas, schema)
+    bcols = [F.col(f"b{a}") for a in range(p)]
+    u = c_tr * (tr("sy") - sum(bcols[a] * tr(f"sx{a}") for a in range(p)))
+    quad = sum((1 if a == b else 2) * bcols[a] * bcols[b] * F.col(f"sxx{a}_{b}") for a, b in _pairs(p))
+    sse = (F.col("syy") - 2 * sum(bcols[a] * F.col(f"sxy{a}") for a in range(p)) - 2 * F.col("_u") * F.col("sy")
+           + quad + 2 * F.col("_u") * sum(bcols[a] * F.col(f"sx{a}") for a in range(p))
+           + F.col("n") * F.col("_u") * F.col("_u"))
+    scored = cells.join(beta_df, [*strata, "_k", "_fold"]).withColumn("_u", u).groupBy(*strata, "_k", "lam").agg(
+        F.sum("n").alias("n"), F.sum(sse).alias("sse")).collect()
+    return [{**{s: r[s] for s in strata}, "lam": r["lam"], "n": int(r["n"]),
+             "rmse": math.sqrt(max(r["sse"], 0.0) / r["n"])} for r in scored]

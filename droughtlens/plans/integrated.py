@@ -14,6 +14,8 @@ from droughtlens.functions import (
 )
 from droughtlens.operators.integrate import INTEGRATED_COLUMNS
 from droughtlens.operators.models import (
+    conditional_residuals,
+    cross_validate_ratio,
     fit_negbin_mixed,
     fit_random_intercept,
     hinge_threshold,
@@ -388,24 +390,43 @@ def mixed_model_log_gam(spark: SparkSession, base_path: str) -> DataFrame:
         for f in fits], MODEL_SCHEMA)
 
 
+CV_FOLDS = 5
+
+
 def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
     """Per zone: checks behind the caseload models, one row per diagnostic.
 
     - ``lr_county_effect``: likelihood-ratio statistic of the county random intercept
       (2 × gain in log likelihood over the model without it; 0 means no county effect),
       with ``sigma2``, ``tau2`` and ``icc`` (share of variance between counties);
+    - residuals of the log-GAM model after the predicted county effects:
+      ``residual_mean``, ``residual_sd``, ``residual_skewness``,
+      ``residual_excess_kurtosis`` and the shares beyond 2σ and 3σ (normal errors
+      give about 0.046 and 0.003);
     - ``dispersion_gam`` and ``dispersion_pbw``: variance over mean of the GAM and
       maternal caseloads (above 1 is overdispersion, the case for negative-binomial
       rather than Poisson counts);
-    - ``vif_<feature>`` and ``condition_number``: collinearity of the model features.
+    - ``vif_<feature>`` and ``condition_number``: collinearity of the model features;
+    - tuning of the county variance ratio τ²/σ² by 5-fold cross-validation (folds by
+      a hash of report_id): ``cv_best_ratio`` and its ``cv_rmse_best``, against
+      ``cv_rmse_ml_ratio`` (the maximum-likelihood ratio) and ``cv_rmse_no_county``.
+
+    The model rows are narrowed and written once to the shared checkpoint folder;
+    every fit and check then reads that table instead of rebuilding the integrated
+    assessment table.
     """
     s = Study(spark, base_path)
-    rows = s.integrated.where(F.col("county_type").isNotNull()).withColumn("log_gam", F.log1p("gam_caseload_6_59"))
+    rows = checkpointer(spark)(
+        s.integrated.where(F.col("county_type").isNotNull()).select(
+            "county_type", "county", "report_id", F.log1p("gam_caseload_6_59").alias("log_gam"),
+            *MODEL_FEATURES))
+    features = list(MODEL_FEATURES)
     out = []
-    fits = {f["county_type"]: f for f in fit_random_intercept(rows, ["county_type"], "county", "log_gam",
-                                                                list(MODEL_FEATURES)) if f["term"] == "intercept"}
-    for zone, f in fits.items():
-        total = f["sigma2"] + f["tau2"]
+    fits = fit_random_intercept(rows, ["county_type"], "county", "log_gam", features)
+    for f in fits:
+        if f["term"] != "intercept":
+            continue
+        zone, total = f["county_type"], f["sigma2"] + f["tau2"]
         out += [
             (zone, "lr_county_effect", 2 * (f["log_likelihood"] - f["log_likelihood_no_group"])),
             (zone, "sigma2", f["sigma2"]),
@@ -413,6 +434,10 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
             (zone, "icc", f["tau2"] / total if total > 0 else None),
             (zone, "n_obs", float(f["n_obs"])),
         ]
+    for r in conditional_residuals(rows, ["county_type"], "county", "log_gam", features, fits):
+        out += [(r["county_type"], k, r[k]) for k in (
+            "residual_mean", "residual_sd", "residual_skewness", "residual_excess_kurtosis",
+            "share_beyond_2sd", "share_beyond_3sd")]
     moments = s.prepared.where(F.col("county_type").isNotNull()).groupBy("county_type").agg(
         safe_divide(F.var_samp("gam_caseload_6_59"), F.avg("gam_caseload_6_59")).alias("dispersion_gam"),
         safe_divide(F.var_samp("pregnant_breastfeeding_women_caseload"),
@@ -422,7 +447,17 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
         out += [(r["county_type"], "dispersion_gam", r["dispersion_gam"]),
                 (r["county_type"], "dispersion_pbw", r["dispersion_pbw"])]
     out += [(v["county_type"], v["diagnostic"], v["value"])
-            for v in variance_inflation(rows, ["county_type"], list(MODEL_FEATURES))]
+            for v in variance_inflation(rows, ["county_type"], features)]
+    ml_ratio = {f["county_type"]: f["ratio"] for f in fits if f["term"] == "intercept"}
+    by_zone = {}
+    for r in cross_validate_ratio(rows, ["county_type"], "county", "log_gam", features, "report_id", CV_FOLDS):
+        by_zone.setdefault(r["county_type"], []).append(r)
+    for zone, scores in by_zone.items():
+        best = min(scores, key=lambda r: (r["rmse"], r["lam"]))
+        at = {r["lam"]: r["rmse"] for r in scores}
+        out += [(zone, "cv_folds", float(CV_FOLDS)), (zone, "cv_best_ratio", best["lam"]),
+                (zone, "cv_rmse_best", best["rmse"]), (zone, "cv_rmse_no_county", at.get(0.0)),
+                (zone, "cv_rmse_ml_ratio", at.get(ml_ratio.get(zone)))]
     return spark.createDataFrame(out, "county_type string, diagnostic string, value double")
 
 

@@ -175,3 +175,80 @@ def test_negbin_mixed_matches_brute_force(spark, tmp_dir):
     assert fits["x"]["theta"] == pytest.approx(theta, rel=1e-6)
     assert fits["x"]["tau2"] == pytest.approx(tau2, rel=1e-9)
     assert fits["x"]["iterations"] == iterations
+
+
+def _grouped_rows(seed=13):
+    """Made-up grouped data: uneven groups with effects, one single-row group and a null-group row."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    rid = 0
+    for g, size in enumerate([6, 11, 4, 15, 8, 1, 9]):
+        effect = rng.normal(0, 0.7)
+        for _ in range(size):
+            x1 = float(rng.normal())
+            rows.append(("A", f"g{g}", rid, x1, float(1.0 + 0.4 * x1 + effect + rng.normal(0, 0.5))))
+            rid += 1
+    rows.append(("A", None, rid, 0.3, 1.2))
+    rows.append(("A", "g1", rid + 1, None, 2.0))  # incomplete: left out
+    return rows
+
+
+def test_conditional_residuals_match_direct_computation(spark):
+    from droughtlens.operators.models import conditional_residuals
+
+    rows = _grouped_rows()
+    df = spark.createDataFrame(rows, "zone string, grp string, rid long, x double, y double")
+    fits = fit_random_intercept(df, ["zone"], "grp", "y", ["x"])
+    got = conditional_residuals(df, ["zone"], "grp", "y", ["x"], fits)[0]
+    b = [f["estimate"] for f in fits]
+    lam = fits[0]["tau2"] / fits[0]["sigma2"]
+    sigma = math.sqrt(fits[0]["sigma2"])
+    live = [r for r in rows if r[3] is not None]
+    resid = []
+    for g in {r[1] for r in live}:
+        part = [r for r in live if r[1] == g]
+        raw = np.array([r[4] - b[0] - b[1] * r[3] for r in part])
+        u = lam / (1 + len(part) * lam) * raw.sum()
+        resid += list(raw - u)
+    resid = np.array(resid)
+    centred = resid - resid.mean()
+    m2 = (centred ** 2).mean()
+    assert got["residual_mean"] == pytest.approx(resid.mean(), abs=1e-10)
+    assert got["residual_sd"] == pytest.approx(math.sqrt(m2), rel=1e-9)
+    assert got["residual_skewness"] == pytest.approx((centred ** 3).mean() / m2 ** 1.5, rel=1e-7)
+    assert got["residual_excess_kurtosis"] == pytest.approx((centred ** 4).mean() / m2 ** 2 - 3, rel=1e-7)
+    assert got["share_beyond_2sd"] == pytest.approx((np.abs(resid) > 2 * sigma).mean())
+    assert got["share_beyond_3sd"] == pytest.approx((np.abs(resid) > 3 * sigma).mean())
+
+
+def test_cross_validation_matches_refitting_each_fold(spark):
+    from droughtlens.operators.models import cross_validate_ratio, fold_of
+
+    rows = _grouped_rows(17)
+    df = spark.createDataFrame(rows, "zone string, grp string, rid long, x double, y double")
+    grid = (0.0, 0.1, 1.0, 10.0)
+    got = {r["lam"]: r for r in cross_validate_ratio(df, ["zone"], "grp", "y", ["x"], "rid", folds=3, grid=grid)}
+    fold = {r.rid: r.f for r in df.select("rid", fold_of("rid", 3).alias("f")).collect()}
+    live = [r for r in rows if r[3] is not None]
+    assert {fold[r[2]] for r in live} == {0, 1, 2}
+    for lam in grid:
+        sse, n = 0.0, 0
+        for f in range(3):
+            train = [r for r in live if fold[r[2]] != f]
+            test = [r for r in live if fold[r[2]] == f]
+            xtvx, xtvy = np.zeros((2, 2)), np.zeros(2)
+            for g in {r[1] for r in train}:
+                part = [r for r in train if r[1] == g]
+                x = np.array([[1.0, r[3]] for r in part])
+                y = np.array([r[4] for r in part])
+                v_inv = np.eye(len(y)) - lam / (1 + len(y) * lam) * np.ones((len(y), len(y)))
+                xtvx += x.T @ v_inv @ x
+                xtvy += x.T @ v_inv @ y
+            beta = np.linalg.solve(xtvx, xtvy)
+            for r in test:
+                part = [t for t in train if t[1] == r[1]]
+                u = lam / (1 + len(part) * lam) * sum(t[4] - beta[0] - beta[1] * t[3] for t in part)
+                sse += (r[4] - beta[0] - beta[1] * r[3] - u) ** 2
+                n += 1
+        assert got[lam]["n"] == n == len(live)
+        assert got[lam]["rmse"] == pytest.approx(math.sqrt(sse / n), rel=1e-9)
