@@ -441,3 +441,71 @@ def cross_validate_ratio(rows: DataFrame, strata: list[str], group: str, y: str,
         F.sum("n").alias("n"), F.sum(sse).alias("sse")).collect()
     return [{**{s: r[s] for s in strata}, "lam": r["lam"], "n": int(r["n"]),
              "rmse": math.sqrt(max(r["sse"], 0.0) / r["n"])} for r in scored]
+
+
+# Knots of the smooth of a standardized stress measure: -2.0 to 2.0 in steps of 0.25.
+SPLINE_KNOTS = tuple(k / 4 for k in range(-8, 9))
+# Smoothing parameters tried, as multiples of the row count: 1e-6 to 1e6, log-spaced.
+SMOOTHING_GRID = tuple(10 ** (k / 4) for k in range(-24, 25))
+# A smooth whose effective degrees of freedom exceed 2 by less than this is a straight line.
+LINEAR_EDF = 0.01
+
+
+def penalized_spline_threshold(rows: DataFrame, strata: list[str], x: str, y: str, knots=SPLINE_KNOTS,
+                               smoothing=SMOOTHING_GRID) -> list[dict]:
+    """Per stratum, an additive smooth f(x) and the x at which it bends upward most sharply.
+
+    f is a penalized regression spline, f(x) = a + b x + Σ_k c_k max(x − κ_k, 0), with
+    a ridge penalty λ Σ c_k² on the bends; λ is chosen by generalized cross-validation
+    (GCV = n · RSS / (n − edf)²) over ``smoothing`` × n. Everything the fit needs is the
+    sums of the basis cross products, which one aggregate computes after the rows
+    are reduced to (stratum, x) with n, Σy and Σy². The threshold is the knot with
+    the largest positive bend c_k; it is None when the curve never bends upward or
+    the chosen smooth is a straight line (``edf`` within ``LINEAR_EDF`` of 2).
+    """
+    xs = F.col(x).cast("double")
+    ys = F.col(y).cast("double")
+    reduced = rows.where(xs.isNotNull() & ys.isNotNull()).groupBy(*strata, xs.alias("_x")).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"), F.sum(ys).alias("_sy"), F.sum(ys * ys).alias("_syy"))
+    basis = [F.lit(1.0), F.col("_x")] + [F.greatest(F.col("_x") - F.lit(float(k)), F.lit(0.0)) for k in knots]
+    p = len(basis)
+    aggs = [F.sum("_n").alias("n"), F.sum("_syy").alias("yy")]
+    aggs += [F.sum(F.col("_n") * basis[a] * basis[b]).alias(f"xx{a}_{b}") for a, b in _pairs(p)]
+    aggs += [F.sum(basis[a] * F.col("_sy")).alias(f"xy{a}") for a in range(p)]
+    out = []
+    penalty = np.diag([0.0, 0.0] + [1.0] * len(knots))
+    for r in reduced.groupBy(*strata).agg(*aggs).collect():
+        n = r["n"]
+        xx = np.zeros((p, p))
+        for a, b in _pairs(p):
+            xx[a, b] = xx[b, a] = r[f"xx{a}_{b}"]
+        xy = np.array([r[f"xy{a}"] for a in range(p)])
+        if n < 4 or np.linalg.matrix_rank(xx[:2, :2]) < 2:
+            continue
+        best = None
+        for s in smoothing:
+            lam = s * n
+            system = xx + lam * penalty
+            coef = np.linalg.solve(system, xy)
+            rss = max(r["yy"] - 2 * coef @ xy + coef @ xx @ coef, 0.0)
+            edf = float(np.trace(np.linalg.solve(system, xx)))
+            if n - edf <= 0:
+                continue
+            gcv = n * rss / (n - edf) ** 2
+            if best is None or gcv < best["gcv"]:
+                best = {"gcv": gcv, "coef": coef, "rss": rss, "edf": edf, "lam": lam}
+        if best is None:
+            continue
+        coef = best["coef"]
+        bends = coef[2:]
+        k = int(np.argmax(bends))
+        rising = bends[k] > 0 and best["edf"] - 2 > LINEAR_EDF
+        below = coef[1] + float(bends[:k].sum())
+        line = np.linalg.solve(xx[:2, :2], xy[:2])
+        rss_line = r["yy"] - 2 * line @ xy[:2] + line @ xx[:2, :2] @ line
+        out.append({**{st: r[st] for st in strata}, "threshold": float(knots[k]) if rising else None,
+                    "slope_below": float(below) if rising else None,
+                    "slope_above": float(below + bends[k]) if rising else None,
+                    "edf": best["edf"], "smoothing": float(best["lam"]), "gcv": float(best["gcv"]),
+                    "rss": float(best["rss"]), "rss_linear": float(rss_line), "n": int(n)})
+    return out

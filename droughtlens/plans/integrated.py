@@ -19,6 +19,7 @@ from droughtlens.operators.models import (
     fit_negbin_mixed,
     fit_random_intercept,
     hinge_threshold,
+    penalized_spline_threshold,
     variance_inflation,
 )
 from droughtlens.plans.base_sql import pearson_sql, with_stages
@@ -465,22 +466,31 @@ def maternal_caseload_threshold(spark: SparkSession, base_path: str) -> DataFram
     """Per zone: the drought-stress level above which maternal caseloads rise faster.
 
     Stress is the negated seasonal rainfall anomaly (higher is drier); the response
-    is ln(1 + pregnant and breastfeeding women's caseload). A hinge regression is
-    fitted for each threshold of a fixed grid and the best fit is kept;
-    ``rss_linear`` is the straight-line fit, so ``1 - rss / rss_linear`` is the share
-    of residual variance the bend explains.
+    is ln(1 + pregnant and breastfeeding women's caseload). The additive model is a
+    penalized regression spline of the response on stress with knots every 0.25
+    from -2 to 2 and its smoothing chosen by generalized cross-validation;
+    ``threshold`` is the knot where the fitted curve bends upward most, with the
+    fitted slopes just below and above it (null when the chosen smooth is a straight
+    line or never bends upward).
+    ``edf`` is the smooth's effective degrees of freedom (2 is a straight line) and
+    ``rss_linear`` the straight-line fit, so ``1 - rss / rss_linear`` is the share of
+    residual variance the curvature explains. ``hinge_threshold`` is the single
+    bend of a segmented regression over a 0.1 grid, as a cross-check.
     """
     rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull()).select(
         "county_type",
         (-F.col("rainfall_anomaly")).alias("stress"),
         F.log1p("pregnant_breastfeeding_women_caseload").alias("log_pbw"),
     )
-    fits = hinge_threshold(rows, ["county_type"], "stress", "log_pbw")
-    cols = ("county_type", "threshold", "intercept", "slope_below", "slope_above", "rss", "rss_linear", "n")
+    rows = checkpointer(spark)(rows)
+    hinge = {f["county_type"]: f["threshold"] for f in hinge_threshold(rows, ["county_type"], "stress", "log_pbw")}
+    fits = penalized_spline_threshold(rows, ["county_type"], "stress", "log_pbw")
+    cols = ("county_type", "threshold", "slope_below", "slope_above", "edf", "smoothing", "gcv", "rss",
+            "rss_linear", "n")
     return spark.createDataFrame(
-        [tuple(f[c] for c in cols) for f in fits],
-        "county_type string, threshold double, intercept double, slope_below double, slope_above double, "
-        "rss double, rss_linear double, n long",
+        [(*[f[c] for c in cols], hinge.get(f["county_type"])) for f in fits],
+        "county_type string, threshold double, slope_below double, slope_above double, edf double, "
+        "smoothing double, gcv double, rss double, rss_linear double, n long, hinge_threshold double",
     )
 
 

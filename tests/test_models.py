@@ -252,3 +252,50 @@ def test_cross_validation_matches_refitting_each_fold(spark):
                 n += 1
         assert got[lam]["n"] == n == len(live)
         assert got[lam]["rmse"] == pytest.approx(math.sqrt(sse / n), rel=1e-9)
+
+
+def test_penalized_spline_matches_dense_fit(spark):
+    from droughtlens.operators.models import SMOOTHING_GRID, SPLINE_KNOTS, penalized_spline_threshold
+
+    # Made-up response, flat then rising from x = 0.75, with repeated x values and noise.
+    rng = np.random.default_rng(21)
+    x = np.round(rng.uniform(-2.5, 2.5, 400), 2)
+    y = 2.0 + 0.05 * x + 1.2 * np.maximum(x - 0.75, 0) + rng.normal(0, 0.15, 400)
+    rows = [("Z", float(a), float(b)) for a, b in zip(x, y)] + [("Z", None, 1.0), ("Z", 0.5, None)]
+    df = spark.createDataFrame(rows, "zone string, x double, y double")
+    got = penalized_spline_threshold(df, ["zone"], "x", "y")[0]
+    design = np.column_stack([np.ones_like(x), x] + [np.maximum(x - k, 0) for k in SPLINE_KNOTS])
+    penalty = np.diag([0.0, 0.0] + [1.0] * len(SPLINE_KNOTS))
+    n = len(y)
+    best = None
+    for s in SMOOTHING_GRID:
+        system = design.T @ design + s * n * penalty
+        coef = np.linalg.solve(system, design.T @ y)
+        fitted = design @ coef
+        edf = np.trace(design @ np.linalg.solve(system, design.T))
+        gcv = n * ((y - fitted) ** 2).sum() / (n - edf) ** 2
+        if best is None or gcv < best[0]:
+            best = (gcv, coef, edf)
+    k = int(np.argmax(best[1][2:]))
+    assert got["threshold"] == SPLINE_KNOTS[k] == 0.75
+    assert got["edf"] == pytest.approx(best[2], rel=1e-6)
+    assert got["gcv"] == pytest.approx(best[0], rel=1e-6)
+    assert got["slope_above"] - got["slope_below"] == pytest.approx(best[1][2 + k], rel=1e-6)
+    assert got["slope_above"] > got["slope_below"]
+    assert got["rss"] < got["rss_linear"]
+    assert got["n"] == 400
+
+
+def test_penalized_spline_without_upward_bend(spark):
+    from droughtlens.operators.models import penalized_spline_threshold
+
+    # Made-up noisy straight line: GCV smooths it to (nearly) a line with no real bend.
+    rng = np.random.default_rng(4)
+    x = np.round(rng.uniform(-2, 2, 300), 2)
+    y = 3.0 - 0.5 * x + rng.normal(0, 0.2, 300)
+    df = spark.createDataFrame([("Z", float(a), float(b)) for a, b in zip(x, y)], "zone string, x double, y double")
+    got = penalized_spline_threshold(df, ["zone"], "x", "y")[0]
+    assert got["edf"] < 3.0
+    assert got["rss"] == pytest.approx(got["rss_linear"], rel=0.01)
+    if got["threshold"] is not None:
+        assert got["slope_above"] - got["slope_below"] < 0.05
