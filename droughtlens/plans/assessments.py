@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from droughtlens.functions import clean_name, count_distinct_with_null, lookup, month_number, sum_or_zero
+from droughtlens.functions import (
+    clean_name,
+    count_distinct_with_null,
+    lookup,
+    month_number,
+    pearson,
+    safe_divide,
+    sum_or_zero,
+)
 from droughtlens.operators.assessments import PREPARED_COLUMNS
-from droughtlens.plans.base_sql import MONTH_CASE, clean_sql, with_stages
+from droughtlens.plans.base_sql import MONTH_CASE, clean_sql, pearson_sql, with_stages
 from droughtlens.plans.study import Study
 
 
@@ -210,6 +218,46 @@ FROM prepared GROUP BY ALL
 """)
 
 
+def county_caseload_trend(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per county and standard assessment month: the yearly trend of GAM caseload per report.
+
+    County totals move with the number of facilities that report, so the trend is
+    taken on the mean caseload per report: a mean per county, month and year first,
+    then the least-squares slope of those yearly means on the year with its r², and
+    the slope as a percentage of the average yearly mean. A single year has no slope
+    (null), and a constant series no r². Both steps are partial
+    aggregates; the second runs on one row per county, month and year.
+    """
+    p = Study(spark, base_path).prepared.where(F.col("assessment_month_std").isNotNull())
+    yearly = p.groupBy("county", "county_type", "assessment_month_std", "year").agg(
+        F.avg("gam_caseload_6_59").alias("mean_gam"))
+    has_mean = F.col("mean_gam").isNotNull()
+    r = pearson("year", "mean_gam")
+    return yearly.groupBy("county", "county_type", "assessment_month_std").agg(
+        F.count("mean_gam").alias("n_years"),
+        F.min(F.when(has_mean, F.col("year"))).alias("first_year"),
+        F.max(F.when(has_mean, F.col("year"))).alias("last_year"),
+        F.avg("mean_gam").alias("mean_gam_per_report"),
+        F.regr_slope("mean_gam", "year").alias("slope_per_year"),
+        (r * r).alias("r_squared"),
+    ).withColumn("pct_change_per_year", safe_divide(F.col("slope_per_year") * 100, F.col("mean_gam_per_report")))
+
+
+COUNTY_CASELOAD_TREND_SQL = with_stages(f"""
+SELECT county, county_type, assessment_month_std, count(mean_gam) AS n_years,
+       min(year) FILTER (WHERE mean_gam IS NOT NULL) AS first_year,
+       max(year) FILTER (WHERE mean_gam IS NOT NULL) AS last_year,
+       avg(mean_gam) AS mean_gam_per_report,
+       CASE WHEN regr_sxx(mean_gam, year) > 0 THEN regr_slope(mean_gam, year) END AS slope_per_year,
+       power({pearson_sql('year', 'mean_gam')}, 2) AS r_squared,
+       100 * CASE WHEN regr_sxx(mean_gam, year) > 0 THEN regr_slope(mean_gam, year) END
+           / nullif(avg(mean_gam), 0) AS pct_change_per_year
+FROM (SELECT county, county_type, assessment_month_std, year, avg(gam_caseload_6_59) AS mean_gam
+      FROM prepared WHERE assessment_month_std IS NOT NULL GROUP BY ALL) yearly
+GROUP BY ALL
+""")
+
+
 def assessment_period_counts(spark: SparkSession, base_path: str) -> DataFrame:
     """Prepared assessments per period and season measured."""
     return Study(spark, base_path).prepared.groupBy("assessment_period", "rainy_season_measured").agg(
