@@ -273,14 +273,26 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
                     "n": next(int(m["n"]) for m in moments if m[stratum] == k)} for k in best}
         if change < tol:
             break
+    # Pearson dispersion of the final fit (conditional on the predicted group effects):
+    # Σ (y − μ)² / V(μ) over n − p, with the negative-binomial variance and with the
+    # Poisson variance μ; per cell Σ (y − μ)² = Σy² − 2μ Σy + n μ².
+    mu = F.exp("eta")
+    square = F.col("syy") - 2 * mu * F.col("sy") + F.col("n") * mu * mu
+    chi2 = {r[stratum]: r for r in cells.groupBy(stratum).agg(
+        F.sum(square / (mu + mu * mu / _zone_map(theta)[F.col(stratum)])).alias("nb"),
+        F.sum(square / mu).alias("poisson")).collect()}
     out = []
     terms = ["intercept"] + list(xs)
     for k, f in fits.items():
         se = np.sqrt(np.diag(f["cov"]))
+        dof = f["n"] - p
+        nb_disp = chi2[k]["nb"] / dof if dof > 0 else None
+        pois_disp = chi2[k]["poisson"] / dof if dof > 0 else None
         for i, term in enumerate(terms):
             out.append({stratum: k, "term": term, "estimate": float(f["beta"][i]), "std_error": float(se[i]),
                         "theta": float(f["theta"]), "tau2": float(f["tau2"]), "n_obs": f["n"],
-                        "n_groups": int(f["groups"]), "iterations": f["iterations"]})
+                        "n_groups": int(f["groups"]), "iterations": f["iterations"],
+                        "pearson_dispersion": nb_disp, "poisson_dispersion": pois_disp})
     return out
 
 

@@ -499,14 +499,18 @@ def negbin_mixed_caseloads(spark: SparkSession, base_path: str) -> DataFrame:
 
     log E[GAM] = intercept + rainfall anomaly + VCI anomaly + seasonal SPEI-3 + county
     effect; ``theta`` is the negative-binomial size (variance μ + μ²/θ) and ``tau2``
-    the variance of the county effect on the log scale.
+    the variance of the county effect on the log scale. ``pearson_dispersion`` is the
+    Pearson statistic of the fit over its residual degrees of freedom (near 1 when
+    the negative-binomial variance fits); ``poisson_dispersion`` is the same with
+    the Poisson variance μ, well above 1 when the counts are overdispersed.
     """
     rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull())
     fits = fit_negbin_mixed(rows, "county_type", "county", "gam_caseload_6_59", list(MODEL_FEATURES),
                             checkpointer(spark))
-    cols = ("county_type", "term", "estimate", "std_error", "theta", "tau2", "n_obs", "n_groups", "iterations")
+    cols = ("county_type", "term", "estimate", "std_error", "theta", "tau2", "n_obs", "n_groups", "iterations",
+            "pearson_dispersion", "poisson_dispersion")
     return spark.createDataFrame(
         [tuple(f[c] for c in cols) for f in fits],
         "county_type string, term string, estimate double, std_error double, theta double, tau2 double, "
-        "n_obs long, n_groups long, iterations int",
+        "n_obs long, n_groups long, iterations int, pearson_dispersion double, poisson_dispersion double",
     )

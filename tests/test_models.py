@@ -146,7 +146,10 @@ def _negbin_brute_force(x, y, g, max_iter=30, tol=1e-7):
         theta = (mu * mu).sum() / excess if excess > 0 else 1e8
         if change < tol:
             break
-    return beta, theta, tau2, it
+    mu = np.exp(eta)
+    dof = len(y) - p
+    dispersion = (((y - mu) ** 2) / (mu + mu * mu / theta)).sum() / dof
+    return beta, theta, tau2, it, dispersion, (((y - mu) ** 2) / mu).sum() / dof
 
 
 def test_negbin_mixed_matches_brute_force(spark, tmp_dir):
@@ -169,12 +172,15 @@ def test_negbin_mixed_matches_brute_force(spark, tmp_dir):
     spark.sparkContext.setCheckpointDir(f"{tmp_dir}/ck")
     fits = {f["term"]: f for f in fit_negbin_mixed(df, "zone", "grp", "y", ["x"], lambda d: d.checkpoint())}
     x = np.column_stack([np.ones(len(xs)), np.array(xs)])
-    beta, theta, tau2, iterations = _negbin_brute_force(x, np.array(ys), np.array(gs))
+    beta, theta, tau2, iterations, nb_disp, pois_disp = _negbin_brute_force(x, np.array(ys), np.array(gs))
     assert fits["intercept"]["estimate"] == pytest.approx(beta[0], rel=1e-6)
     assert fits["x"]["estimate"] == pytest.approx(beta[1], rel=1e-6)
     assert fits["x"]["theta"] == pytest.approx(theta, rel=1e-6)
     assert fits["x"]["tau2"] == pytest.approx(tau2, rel=1e-9)
     assert fits["x"]["iterations"] == iterations
+    assert fits["x"]["pearson_dispersion"] == pytest.approx(nb_disp, rel=1e-6)
+    assert fits["x"]["poisson_dispersion"] == pytest.approx(pois_disp, rel=1e-6)
+    assert fits["x"]["poisson_dispersion"] > fits["x"]["pearson_dispersion"]
 
 
 def _grouped_rows(seed=13):
