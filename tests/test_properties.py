@@ -49,3 +49,24 @@ def test_anomalies_are_standardized_and_flags_nest(spark):
             assert abs(mean) < 1e-9 and abs(sd - 1) < 1e-9
             checked += 1
     assert checked > 0
+
+
+def test_cross_validation_ignores_partitioning(spark):
+    from droughtlens.operators.models import cross_validate_ratio
+
+    # Made-up grouped rows; folds come from a hash of the row key, so repartitioning
+    # the input (and the shuffles) must not move a row to another fold.
+    rows = [("Z", f"g{i % 5}", i, float((i * 7) % 11) / 3, float((i * 13) % 17) / 4 + (i % 5)) for i in range(120)]
+    df = spark.createDataFrame(rows, "zone string, grp string, rid long, x double, y double")
+    grid = (0.0, 0.5, 5.0)
+
+    def scores(frame):
+        return {r["lam"]: (r["n"], round(r["rmse"], 10))
+                for r in cross_validate_ratio(frame, ["zone"], "grp", "y", ["x"], "rid", folds=4, grid=grid)}
+
+    expected = scores(df.repartition(1))
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        assert scores(df.repartition(7, "rid")) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
