@@ -57,8 +57,18 @@ def _grid_sums(stats: DataFrame, strata: list[str], p: int) -> DataFrame:
     return with_grid.groupBy(*strata, "lam").agg(*aggs)
 
 
-def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str]):
-    """Fit the model per stratum; return a list of result dicts (one per stratum and term)."""
+def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str],
+                         method: str = "ml"):
+    """Fit the model per stratum; return a list of result dicts (one per stratum and term).
+
+    ``method`` is ``"ml"`` (maximum likelihood) or ``"reml"`` (restricted maximum
+    likelihood, which accounts for the p estimated coefficients: σ² = RSS / (n − p)
+    and the profile gains −½ log|XᵀH⁻¹X|, with H = I + λZZᵀ). Each term also gets a
+    Wald ``t_value`` and a two-sided normal ``p_value``.
+    """
+    if method not in ("ml", "reml"):
+        raise ValueError(f"method must be 'ml' or 'reml', not {method!r}")
+    reml = method == "reml"
     p = len(xs) + 1
     complete = F.col(y).isNotNull()
     for x in xs:
@@ -79,8 +89,11 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
         rss = r["yy"] - 2 * beta @ xy + beta @ xx @ beta
         if rss <= 0:
             continue
-        sigma2 = rss / n
-        loglik = -0.5 * (n * (math.log(2 * math.pi * sigma2) + 1) + r["logdet"])
+        dof = n - p if reml else n
+        sigma2 = rss / dof
+        loglik = -0.5 * (dof * (math.log(2 * math.pi * sigma2) + 1) + r["logdet"])
+        if reml:
+            loglik -= 0.5 * np.linalg.slogdet(xx)[1]
         if r["lam"] == 0.0:
             independent[key] = loglik
         if key not in best or loglik > best[key]["loglik"]:
@@ -91,8 +104,11 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
     terms = ["intercept"] + list(xs)
     for key, fit in best.items():
         for i, term in enumerate(terms):
+            t_value = float(fit["beta"][i] / fit["se"][i])
             out.append({**dict(zip(strata, key)), "term": term, "estimate": float(fit["beta"][i]),
-                        "std_error": float(fit["se"][i]), "n_obs": fit["n"], "n_groups": fit["groups"],
+                        "std_error": float(fit["se"][i]), "t_value": t_value,
+                        "p_value": math.erfc(abs(t_value) / math.sqrt(2)), "method": method.upper(),
+                        "n_obs": fit["n"], "n_groups": fit["groups"],
                         "sigma2": float(fit["sigma2"]), "tau2": float(fit["tau2"]), "ratio": fit["ratio"],
                         "log_likelihood": float(fit["loglik"]),
                         "log_likelihood_no_group": float(independent.get(key, float("nan")))})

@@ -372,23 +372,30 @@ def integrated_csv_export(spark: SparkSession, base_path: str) -> DataFrame:
 
 MODEL_FEATURES = ("rainfall_anomaly", "vci_anomaly", "mean_spei03")
 MODEL_SCHEMA = (
-    "county_type string, term string, estimate double, std_error double, n_obs long, n_groups long, "
-    "sigma2 double, tau2 double, log_likelihood double"
+    "county_type string, method string, term string, estimate double, std_error double, t_value double, "
+    "p_value double, n_obs long, n_groups long, sigma2 double, tau2 double, log_likelihood double"
 )
 
 
 def mixed_model_log_gam(spark: SparkSession, base_path: str) -> DataFrame:
     """Per zone: random-intercept (county) model of ln(1 + GAM) on seasonal climate anomalies.
 
-    Fixed effects: intercept, rainfall anomaly, VCI anomaly and seasonal SPEI-3;
-    maximum likelihood over a grid of variance ratios. Rows need every value present.
+    Fixed effects: intercept, rainfall anomaly, VCI anomaly and seasonal SPEI-3.
+    Fitted twice over a grid of variance ratios: by restricted maximum likelihood
+    (``REML``, the usual default for reporting variance components) and by maximum
+    likelihood (``ML``, the fit that likelihood-ratio comparisons use). ``t_value``
+    is the Wald statistic and ``p_value`` its two-sided normal tail. Rows need every
+    value present. The narrow model rows are checkpointed once and read by both fits.
     """
-    rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull()).withColumn(
-        "log_gam", F.log1p("gam_caseload_6_59"))
-    fits = fit_random_intercept(rows, ["county_type"], "county", "log_gam", list(MODEL_FEATURES))
+    rows = checkpointer(spark)(
+        Study(spark, base_path).integrated.where(F.col("county_type").isNotNull()).select(
+            "county_type", "county", F.log1p("gam_caseload_6_59").alias("log_gam"), *MODEL_FEATURES))
+    fits = []
+    for method in ("reml", "ml"):
+        fits += fit_random_intercept(rows, ["county_type"], "county", "log_gam", list(MODEL_FEATURES), method)
     return spark.createDataFrame([tuple(f[k] for k in (
-        "county_type", "term", "estimate", "std_error", "n_obs", "n_groups", "sigma2", "tau2", "log_likelihood"))
-        for f in fits], MODEL_SCHEMA)
+        "county_type", "method", "term", "estimate", "std_error", "t_value", "p_value", "n_obs", "n_groups",
+        "sigma2", "tau2", "log_likelihood")) for f in fits], MODEL_SCHEMA)
 
 
 CV_FOLDS = 5

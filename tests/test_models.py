@@ -10,8 +10,8 @@ import pytest
 from droughtlens.operators.models import RATIO_GRID, fit_random_intercept
 
 
-def _brute_force(groups):
-    """Maximum likelihood over RATIO_GRID with the full covariance matrix of each group."""
+def _brute_force(groups, reml=False):
+    """(Restricted) maximum likelihood over RATIO_GRID with the full covariance matrix of each group."""
     best = None
     for lam in RATIO_GRID:
         xtvx = 0
@@ -29,10 +29,13 @@ def _brute_force(groups):
             r = y - x @ beta
             rss += r @ v_inv @ r
             logdet += math.log1p(len(y) * lam)
-        sigma2 = rss / n
-        loglik = -0.5 * (n * (math.log(2 * math.pi * sigma2) + 1) + logdet)
+        dof = n - xtvx.shape[0] if reml else n
+        sigma2 = rss / dof
+        loglik = -0.5 * (dof * (math.log(2 * math.pi * sigma2) + 1) + logdet)
+        if reml:
+            loglik -= 0.5 * math.log(np.linalg.det(xtvx))
         if best is None or loglik > best[0]:
-            best = (loglik, beta, sigma2, lam * sigma2)
+            best = (loglik, beta, sigma2, lam * sigma2, np.sqrt(np.diag(np.linalg.inv(xtvx)) * sigma2))
     return best
 
 
@@ -49,7 +52,7 @@ def test_matches_brute_force(spark):
     rows.append(("A", "g0", None, 2.0))  # an incomplete row is left out
     df = spark.createDataFrame(rows, "zone string, grp string, x double, y double")
     fits = {f["term"]: f for f in fit_random_intercept(df, ["zone"], "grp", "y", ["x"])}
-    loglik, beta, sigma2, tau2 = _brute_force(groups)
+    loglik, beta, sigma2, tau2, _ = _brute_force(groups)
     assert fits["intercept"]["estimate"] == pytest.approx(beta[0], rel=1e-8)
     assert fits["x"]["estimate"] == pytest.approx(beta[1], rel=1e-8)
     assert fits["x"]["sigma2"] == pytest.approx(sigma2, rel=1e-8)
@@ -59,6 +62,32 @@ def test_matches_brute_force(spark):
     assert tau2 > 0
 
 
+def test_reml_matches_brute_force(spark):
+    # Made-up grouped data with a clear group effect and uneven group sizes.
+    rng = np.random.default_rng(8)
+    rows, groups = [], []
+    for g, size in enumerate([4, 10, 6, 2, 13]):
+        effect = rng.normal(0, 1.0)
+        x1 = rng.normal(0, 1, size)
+        y = 0.5 - 0.3 * x1 + effect + rng.normal(0, 0.4, size)
+        rows += [("B", f"g{g}", float(a), float(b)) for a, b in zip(x1, y)]
+        groups.append((np.column_stack([np.ones(size), x1]), y))
+    df = spark.createDataFrame(rows, "zone string, grp string, x double, y double")
+    fits = {f["term"]: f for f in fit_random_intercept(df, ["zone"], "grp", "y", ["x"], method="reml")}
+    loglik, beta, sigma2, tau2, se = _brute_force(groups, reml=True)
+    ml = {f["term"]: f for f in fit_random_intercept(df, ["zone"], "grp", "y", ["x"])}
+    assert fits["x"]["method"] == "REML" and ml["x"]["method"] == "ML"
+    assert fits["x"]["estimate"] == pytest.approx(beta[1], rel=1e-8)
+    assert fits["x"]["std_error"] == pytest.approx(se[1], rel=1e-8)
+    assert fits["x"]["sigma2"] == pytest.approx(sigma2, rel=1e-8)
+    assert fits["x"]["tau2"] == pytest.approx(tau2, rel=1e-8)
+    assert fits["x"]["log_likelihood"] == pytest.approx(loglik, rel=1e-9)
+    assert fits["x"]["t_value"] == pytest.approx(beta[1] / se[1], rel=1e-8)
+    assert fits["x"]["p_value"] == pytest.approx(math.erfc(abs(beta[1] / se[1]) / math.sqrt(2)), rel=1e-8)
+    # Both fits find the planted group effect.
+    assert fits["x"]["tau2"] > 0 and ml["x"]["tau2"] > 0
+
+
 def test_variance_inflation_matches_numpy(spark):
     from droughtlens.operators.models import variance_inflation
 
