@@ -11,6 +11,13 @@ partial aggregate over the rows, then evaluates a grid of λ values against the
 (small) group table in one more aggregate; only strata × grid × p² numbers come
 back, and the driver solves the p × p systems and picks the λ of highest profile
 likelihood. The work on rows is one pass whatever the row count or group skew.
+
+The operators accept either rows or *cells*: rows that share the stratum, group
+and covariate values collapsed to their count ``_n`` and the power sums ``_sy``,
+``_syy``, ``_sy3``, ``_sy4`` of the response (:func:`reduce_to_cells`). A raw row is a
+cell of one. When covariates are constant over many rows (climate features of a
+county and season), the cells are far fewer than the rows, and a table that
+several fits read can be checkpointed at the size of the cells.
 """
 
 from __future__ import annotations
@@ -30,15 +37,53 @@ def _pairs(p: int):
     return [(a, b) for a in range(p) for b in range(a, p)]
 
 
+CELL_MOMENTS = ("_n", "_sy", "_syy", "_sy3", "_sy4")
+
+
+def _moments(y: F.Column) -> list:
+    return [y, y * y, y * y * y, y * y * y * y]
+
+
+def reduce_to_cells(rows: DataFrame, keys: list, y: str) -> DataFrame:
+    """Rows with equal ``keys`` collapsed to one cell: count and Σy, Σy², Σy³, Σy⁴.
+
+    Rows with a null response are left out. One partial aggregate: each task sends
+    at most one partial cell per key, so a key holding a third of all rows does not
+    load one reducer.
+    """
+    yc = F.col(y).cast("double")
+    powers = _moments(yc)
+    return rows.where(yc.isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"),
+        *[F.sum(v).alias(name) for v, name in zip(powers, CELL_MOMENTS[1:])])
+
+
+def as_cells(rows: DataFrame, y: str) -> DataFrame:
+    """``rows`` as cells: unchanged if they are cells already, else each row a cell of one."""
+    if "_n" in rows.columns:
+        return rows
+    yc = F.col(y).cast("double")
+    return rows.where(yc.isNotNull()).withColumns(
+        {"_n": F.lit(1.0), **dict(zip(CELL_MOMENTS[1:], _moments(yc)))})
+
+
 def group_statistics(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str]) -> DataFrame:
     """Per stratum and group: n, Σx, Σy, Σxxᵀ (upper triangle), Σxy, Σy² (one partial aggregate)."""
+    cells = as_cells(rows, y)
     cols = [F.lit(1.0)] + [F.col(x).cast("double") for x in xs]
-    yc = F.col(y).cast("double")
-    aggs = [F.count(F.lit(1)).cast("double").alias("n"), F.sum(yc).alias("sy"), F.sum(yc * yc).alias("syy")]
-    aggs += [F.sum(c).alias(f"sx{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(c * yc).alias(f"sxy{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(cols[a] * cols[b]).alias(f"sxx{a}_{b}") for a, b in _pairs(len(cols))]
-    return rows.groupBy(*strata, group).agg(*aggs)
+    w = F.col("_n")
+    aggs = [F.sum(w).alias("n"), F.sum("_sy").alias("sy"), F.sum("_syy").alias("syy")]
+    aggs += [F.sum(w * c).alias(f"sx{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(c * F.col("_sy")).alias(f"sxy{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(w * cols[a] * cols[b]).alias(f"sxx{a}_{b}") for a, b in _pairs(len(cols))]
+    return cells.groupBy(*strata, group).agg(*aggs)
+
+
+def _complete(xs: list[str]) -> F.Column:
+    cond = F.lit(True)
+    for x in xs:
+        cond = cond & F.col(x).isNotNull()
+    return cond
 
 
 def _grid_sums(stats: DataFrame, strata: list[str], p: int) -> DataFrame:
@@ -70,10 +115,7 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
         raise ValueError(f"method must be 'ml' or 'reml', not {method!r}")
     reml = method == "reml"
     p = len(xs) + 1
-    complete = F.col(y).isNotNull()
-    for x in xs:
-        complete = complete & F.col(x).isNotNull()
-    stats = group_statistics(rows.where(complete), strata, group, y, xs)
+    stats = group_statistics(as_cells(rows, y).where(_complete(xs)), strata, group, y, xs)
     grid = _grid_sums(stats, strata, p).collect()
     best, independent = {}, {}
     for r in grid:
@@ -116,21 +158,19 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
 
 
 def variance_inflation(rows: DataFrame, strata: list[str], xs: list[str]) -> list[dict]:
-    """Variance inflation factor of each feature within each stratum (complete rows only).
+    """Variance inflation factor of each feature within each stratum (complete rows only; cells weigh ``_n``).
 
     The covariance matrix comes from one partial aggregate of sums and cross
     products; its correlation matrix is inverted per stratum (p × p).
     """
-    complete = F.lit(True)
-    for x in xs:
-        complete = complete & F.col(x).isNotNull()
     cols = [F.col(x).cast("double") for x in xs]
+    w = F.col("_n") if "_n" in rows.columns else F.lit(1.0)
     p = len(xs)
-    aggs = [F.count(F.lit(1)).cast("double").alias("n")]
-    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(cols[a] * cols[b]).alias(f"ss{a}_{b}") for a, b in _pairs(p)]
+    aggs = [F.sum(w).cast("double").alias("n")]
+    aggs += [F.sum(w * c).alias(f"s{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(w * cols[a] * cols[b]).alias(f"ss{a}_{b}") for a, b in _pairs(p)]
     out = []
-    for r in rows.where(complete).groupBy(*strata).agg(*aggs).collect():
+    for r in rows.where(_complete(xs)).groupBy(*strata).agg(*aggs).collect():
         n = r["n"]
         if n < 2:
             continue
@@ -153,6 +193,13 @@ def variance_inflation(rows: DataFrame, strata: list[str], xs: list[str]) -> lis
     return out
 
 
+def _by_value(rows: DataFrame, strata: list[str], x: str, y: str) -> DataFrame:
+    """Rows or cells reduced to (stratum, x) with n, Σy and Σy² (complete pairs only)."""
+    xs = F.col(x).cast("double")
+    return as_cells(rows, y).where(xs.isNotNull()).groupBy(*strata, xs.alias("_x")).agg(
+        F.sum("_n").alias("_n"), F.sum("_sy").alias("_sy"), F.sum("_syy").alias("_syy"))
+
+
 # Candidate thresholds of a standardized stress measure: -2.0 to 2.0 in steps of 0.1.
 THRESHOLD_GRID = tuple(round(k / 10, 1) for k in range(-20, 21))
 
@@ -165,10 +212,7 @@ def hinge_threshold(rows: DataFrame, strata: list[str], x: str, y: str, grid=THR
     sums for every t come from one aggregate. The driver solves a 3 × 3 system per
     stratum and threshold and keeps the one with the least residual sum of squares.
     """
-    xs = F.col(x).cast("double")
-    ys = F.col(y).cast("double")
-    reduced = rows.where(xs.isNotNull() & ys.isNotNull()).groupBy(*strata, xs.alias("_x")).agg(
-        F.count(F.lit(1)).cast("double").alias("_n"), F.sum(ys).alias("_sy"), F.sum(ys * ys).alias("_syy"))
+    reduced = _by_value(rows, strata, x, y)
     t = F.col("_t")
     feats = [F.lit(1.0), F.col("_x"), F.greatest(F.col("_x") - t, F.lit(0.0))]
     with_grid = reduced.withColumn("_t", F.explode(F.array(*[F.lit(float(v)) for v in grid])))
@@ -337,23 +381,22 @@ def _params_frame(rows: DataFrame, strata: list[str], fits: list[dict], p: int)
 
 def conditional_residuals(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str],
                           fits: list[dict]) -> list[dict]:
-    """Per stratum: moments and tail shares of the residuals y − xᵀβ − û_group of a fitted model.
-
-    ``fits`` is the output of :func:`fit_random_intercept` on the same rows. The
-    predicted group effect û_j = c_j (Σy − Σxᵀβ) comes from the per-group sums (a
-    table of groups, joined back by size-adaptive join); one more pass over the rows
-    sums the powers of the residual and counts those beyond 2σ and 3σ (about 4.6%
-    and 0.3% for normal errors).
+    """Per stratum: moments of the residuals y − xᵀβ − û_group of a fitted model and a normality test.
+
+    ``fits`` is the output of :func:`fit_random_intercept` on the same rows or cells.
+    The predicted group effect û_j = c_j (Σy − Σxᵀβ) comes from the per-group sums (a
+    table of groups, joined back by size-adaptive join). Within a cell the fitted
+    value m is constant, so Σ(y − m)ᵏ for k ≤ 4 expands into the cell's power sums
+    and no row is revisited. Reported: mean, standard deviation, skewness, excess
+    kurtosis, and the Jarque–Bera statistic n (S² + K²/4) / 6 with its χ²(2) tail
+    probability (small when the residuals are far from normal).
     """
     p = len(xs) + 1
-    complete = F.col(y).isNotNull()
-    for x in [*xs, *strata]:
-        complete = complete & F.col(x).isNotNull()
-    live = rows.where(complete)
+    cells = as_cells(rows, y).where(_complete([*xs, *strata]))
     params = _params_frame(rows, strata, fits, p)
     bcols = [F.col(f"b{a}") for a in range(p)]
     lam = F.col("lam")
-    stats = group_statistics(live, strata, group, y, xs).join(params, strata)
+    stats = group_statistics(cells, strata, group, y, xs).join(params, strata)
     effects = stats.select(
         *[F.col(s).alias(f"_e_{s}") for s in strata], F.col(group).alias("_e_g"),
         (lam / (1 + F.col("n") * lam) * (F.col("sy") - sum(bcols[a] * F.col(f"sx{a}") for a in range(p))))
@@ -362,36 +405,38 @@ def conditional_residuals(rows: DataFrame, strata: list[str], group: str, y: str
     for s in strata:
         cond = cond & (F.col(s) == F.col(f"_e_{s}"))
     xcols = [F.lit(1.0)] + [F.col(x).cast("double") for x in xs]
-    resid = live.join(effects, cond).join(params, strata).select(
-        *strata,
-        (F.col(y).cast("double") - sum(bcols[a] * xcols[a] for a in range(p)) - F.col("_u")).alias("_r"),
-        F.col("sigma"))
-    r = F.col("_r")
-    z = F.abs(r) / F.col("sigma")
-    sums = resid.groupBy(*strata).agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2"),
-        F.sum(r * r * r).alias("s3"), F.sum(r * r * r * r).alias("s4"),
-        F.sum(F.when(z > 2, 1).otherwise(0)).alias("over2"), F.sum(F.when(z > 3, 1).otherwise(0)).alias("over3"),
+    m = F.col("_m")
+    n, s1, s2, s3, s4 = (F.col(c) for c in CELL_MOMENTS)
+    fitted = cells.join(effects, cond).join(params, strata).withColumn(
+        "_m", sum(bcols[a] * xcols[a] for a in range(p)) + F.col("_u"))
+    sums = fitted.groupBy(*strata).agg(
+        F.sum(n).alias("n"),
+        F.sum(s1 - n * m).alias("r1"),
+        F.sum(s2 - 2 * m * s1 + n * m * m).alias("r2"),
+        F.sum(s3 - 3 * m * s2 + 3 * m * m * s1 - n * m * m * m).alias("r3"),
+        F.sum(s4 - 4 * m * s3 + 6 * m * m * s2 - 4 * m * m * m * s1 + n * m * m * m * m).alias("r4"),
     ).collect()
     out = []
     for row in sums:
-        n = row["n"]
-        mean = row["s1"] / n
-        e2, e3, e4 = row["s2"] / n, row["s3"] / n, row["s4"] / n
+        count = row["n"]
+        mean = row["r1"] / count
+        e2, e3, e4 = row["r2"] / count, row["r3"] / count, row["r4"] / count
         m2 = e2 - mean ** 2
         m3 = e3 - 3 * mean * e2 + 2 * mean ** 3
         m4 = e4 - 4 * mean * e3 + 6 * mean ** 2 * e2 - 3 * mean ** 4
+        skew = m3 / m2 ** 1.5 if m2 > 0 else None
+        kurt = m4 / m2 ** 2 - 3 if m2 > 0 else None
+        jb = count / 6 * (skew ** 2 + kurt ** 2 / 4) if m2 > 0 else None
         out.append({
             **{s: row[s] for s in strata}, "residual_mean": mean, "residual_sd": math.sqrt(max(m2, 0.0)),
-            "residual_skewness": m3 / m2 ** 1.5 if m2 > 0 else None,
-            "residual_excess_kurtosis": m4 / m2 ** 2 - 3 if m2 > 0 else None,
-            "share_beyond_2sd": row["over2"] / n, "share_beyond_3sd": row["over3"] / n,
+            "residual_skewness": skew, "residual_excess_kurtosis": kurt,
+            "jarque_bera": jb, "jarque_bera_p": math.exp(-jb / 2) if jb is not None else None,
         })
     return out
 
 
 def cross_validate_ratio(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str], fold_key: str,
-                         folds: int = 5, grid=RATIO_GRID) -> list[dict]:
+                         folds: int = 5, grid=RATIO_GRID, fold_col: str | None = None) -> list[dict]:
     """K-fold cross-validated prediction error of the random-intercept model for each variance ratio λ.
 
     For fold f and ratio λ the model is fitted on the other folds (coefficients from
@@ -400,12 +445,13 @@ def cross_validate_ratio(rows: DataFrame, strata: list[str], group: str, y: str,
     Everything reduces to per (stratum, group, fold) sums: training sums are group
     totals minus the fold's own, and a fold's squared error expands into its sums.
     Returns one dict per stratum and λ with ``n`` (scored rows) and ``rmse``.
+
+    ``fold_col`` names a column that already holds each row's fold (cells reduced
+    with :func:`fold_of` among their keys); otherwise folds come from ``fold_key``.
     """
     p = len(xs) + 1
-    complete = F.col(y).isNotNull()
-    for x in [*xs, *strata]:
-        complete = complete & F.col(x).isNotNull()
-    tagged = rows.where(complete).withColumn("_fold", fold_of(fold_key, folds))
+    tagged = rows.withColumn("_fold", F.col(fold_col) if fold_col else fold_of(fold_key, folds))
+    tagged = as_cells(tagged, y).where(_complete([*xs, *strata]))
     cells = group_statistics(tagged, strata + [group], "_fold", y, xs)
     stat_cols = ["n", "sy", "syy"] + [f"sx{a}" for a in range(p)] + [f"sxy{a}" for a in range(p)] + [
         f"sxx{a}_{b}" for a, b in _pairs(p)]
@@ -491,10 +537,7 @@ def penalized_spline_threshold(rows: DataFrame, strata: list[str], x: str, y: st
     the largest positive bend c_k; it is None when the curve never bends upward or
     the chosen smooth is a straight line (``edf`` within ``LINEAR_EDF`` of 2).
     """
-    xs = F.col(x).cast("double")
-    ys = F.col(y).cast("double")
-    reduced = rows.where(xs.isNotNull() & ys.isNotNull()).groupBy(*strata, xs.alias("_x")).agg(
-        F.count(F.lit(1)).cast("double").alias("_n"), F.sum(ys).alias("_sy"), F.sum(ys * ys).alias("_syy"))
+    reduced = _by_value(rows, strata, x, y)
     basis = [F.lit(1.0), F.col("_x")] + [F.greatest(F.col("_x") - F.lit(float(k)), F.lit(0.0)) for k in knots]
     p = len(basis)
     aggs = [F.sum("_n").alias("n"), F.sum("_syy").alias("yy")]

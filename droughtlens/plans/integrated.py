@@ -17,9 +17,11 @@ from droughtlens.operators.models import (
     conditional_residuals,
     cross_validate_ratio,
     fit_negbin_mixed,
+    fold_of,
     fit_random_intercept,
     hinge_threshold,
     penalized_spline_threshold,
+    reduce_to_cells,
     variance_inflation,
 )
 from droughtlens.plans.base_sql import pearson_sql, with_stages
@@ -377,6 +379,26 @@ MODEL_SCHEMA = (
 )
 
 
+def model_cells(spark: SparkSession, base_path: str, folds: int | None = None) -> DataFrame:
+    """ln(1 + GAM) of zoned assessments with complete features, as checkpointed cells.
+
+    The climate features are constant within a county and assessment period, so the
+    assessments collapse to one cell per zone, county and feature values (and
+    cross-validation fold of the report, when ``folds`` is given) holding the count
+    and power sums of the response. The cells, not the reports, are written to the
+    shared checkpoint folder, so the fits that read them cost little at any volume.
+    """
+    rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull()).select(
+        "county_type", "county", "report_id", F.log1p("gam_caseload_6_59").alias("log_gam"), *MODEL_FEATURES)
+    complete = F.lit(True)
+    for x in MODEL_FEATURES:
+        complete = complete & F.col(x).isNotNull()
+    keys = ["county_type", "county", *MODEL_FEATURES]
+    if folds:
+        keys.append(fold_of("report_id", folds).alias("_fold"))
+    return checkpointer(spark)(reduce_to_cells(rows.where(complete), keys, "log_gam"))
+
+
 def mixed_model_log_gam(spark: SparkSession, base_path: str) -> DataFrame:
     """Per zone: random-intercept (county) model of ln(1 + GAM) on seasonal climate anomalies.
 
@@ -385,14 +407,12 @@ def mixed_model_log_gam(spark: SparkSession, base_path: str) -> DataFrame:
     (``REML``, the usual default for reporting variance components) and by maximum
     likelihood (``ML``, the fit that likelihood-ratio comparisons use). ``t_value``
     is the Wald statistic and ``p_value`` its two-sided normal tail. Rows need every
-    value present. The narrow model rows are checkpointed once and read by both fits.
+    value present. Both fits read the checkpointed cells of :func:`model_cells`.
     """
-    rows = checkpointer(spark)(
-        Study(spark, base_path).integrated.where(F.col("county_type").isNotNull()).select(
-            "county_type", "county", F.log1p("gam_caseload_6_59").alias("log_gam"), *MODEL_FEATURES))
+    cells = model_cells(spark, base_path)
     fits = []
     for method in ("reml", "ml"):
-        fits += fit_random_intercept(rows, ["county_type"], "county", "log_gam", list(MODEL_FEATURES), method)
+        fits += fit_random_intercept(cells, ["county_type"], "county", "log_gam", list(MODEL_FEATURES), method)
     return spark.createDataFrame([tuple(f[k] for k in (
         "county_type", "method", "term", "estimate", "std_error", "t_value", "p_value", "n_obs", "n_groups",
         "sigma2", "tau2", "log_likelihood")) for f in fits], MODEL_SCHEMA)
@@ -409,8 +429,8 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
       with ``sigma2``, ``tau2`` and ``icc`` (share of variance between counties);
     - residuals of the log-GAM model after the predicted county effects:
       ``residual_mean``, ``residual_sd``, ``residual_skewness``,
-      ``residual_excess_kurtosis`` and the shares beyond 2σ and 3σ (normal errors
-      give about 0.046 and 0.003);
+      ``residual_excess_kurtosis``, and the Jarque–Bera normality statistic
+      ``jarque_bera`` with its tail probability ``jarque_bera_p``;
     - ``dispersion_gam`` and ``dispersion_pbw``: variance over mean of the GAM and
       maternal caseloads (above 1 is overdispersion, the case for negative-binomial
       rather than Poisson counts);
@@ -419,15 +439,11 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
       a hash of report_id): ``cv_best_ratio`` and its ``cv_rmse_best``, against
       ``cv_rmse_ml_ratio`` (the maximum-likelihood ratio) and ``cv_rmse_no_county``.
 
-    The model rows are narrowed and written once to the shared checkpoint folder;
-    every fit and check then reads that table instead of rebuilding the integrated
-    assessment table.
+    Every fit and check reads the checkpointed cells of :func:`model_cells` (with the
+    fold among their keys) instead of rebuilding the integrated assessment table.
     """
     s = Study(spark, base_path)
-    rows = checkpointer(spark)(
-        s.integrated.where(F.col("county_type").isNotNull()).select(
-            "county_type", "county", "report_id", F.log1p("gam_caseload_6_59").alias("log_gam"),
-            *MODEL_FEATURES))
+    rows = model_cells(spark, base_path, CV_FOLDS)
     features = list(MODEL_FEATURES)
     out = []
     fits = fit_random_intercept(rows, ["county_type"], "county", "log_gam", features)
@@ -445,7 +461,7 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
     for r in conditional_residuals(rows, ["county_type"], "county", "log_gam", features, fits):
         out += [(r["county_type"], k, r[k]) for k in (
             "residual_mean", "residual_sd", "residual_skewness", "residual_excess_kurtosis",
-            "share_beyond_2sd", "share_beyond_3sd")]
+            "jarque_bera", "jarque_bera_p")]
     moments = s.prepared.where(F.col("county_type").isNotNull()).groupBy("county_type").agg(
         safe_divide(F.var_samp("gam_caseload_6_59"), F.avg("gam_caseload_6_59")).alias("dispersion_gam"),
         safe_divide(F.var_samp("pregnant_breastfeeding_women_caseload"),
@@ -458,7 +474,8 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
             for v in variance_inflation(rows, ["county_type"], features)]
     ml_ratio = {f["county_type"]: f["ratio"] for f in fits if f["term"] == "intercept"}
     by_zone = {}
-    for r in cross_validate_ratio(rows, ["county_type"], "county", "log_gam", features, "report_id", CV_FOLDS):
+    for r in cross_validate_ratio(rows, ["county_type"], "county", "log_gam", features, "report_id", CV_FOLDS,
+                                  fold_col="_fold"):
         by_zone.setdefault(r["county_type"], []).append(r)
     for zone, scores in by_zone.items():
         best = min(scores, key=lambda r: (r["rmse"], r["lam"]))
@@ -489,7 +506,10 @@ def maternal_caseload_threshold(spark: SparkSession, base_path: str) -> DataFram
         (-F.col("rainfall_anomaly")).alias("stress"),
         F.log1p("pregnant_breastfeeding_women_caseload").alias("log_pbw"),
     )
-    rows = checkpointer(spark)(rows)
+    # Stress is a seasonal value, so the assessments collapse to one cell per zone and
+    # stress value; both fits read those cells from the shared checkpoint folder.
+    rows = checkpointer(spark)(reduce_to_cells(rows.where(F.col("stress").isNotNull()), ["county_type", "stress"],
+                                               "log_pbw"))
     hinge = {f["county_type"]: f["threshold"] for f in hinge_threshold(rows, ["county_type"], "stress", "log_pbw")}
     fits = penalized_spline_threshold(rows, ["county_type"], "stress", "log_pbw")
     cols = ("county_type", "threshold", "slope_below", "slope_above", "edf", "smoothing", "gcv", "rss",

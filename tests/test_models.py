@@ -252,8 +252,54 @@ def test_conditional_residuals_match_direct_computation(spark):
     assert got["residual_sd"] == pytest.approx(math.sqrt(m2), rel=1e-9)
     assert got["residual_skewness"] == pytest.approx((centred ** 3).mean() / m2 ** 1.5, rel=1e-7)
     assert got["residual_excess_kurtosis"] == pytest.approx((centred ** 4).mean() / m2 ** 2 - 3, rel=1e-7)
-    assert got["share_beyond_2sd"] == pytest.approx((np.abs(resid) > 2 * sigma).mean())
-    assert got["share_beyond_3sd"] == pytest.approx((np.abs(resid) > 3 * sigma).mean())
+    skew = (centred ** 3).mean() / m2 ** 1.5
+    kurt = (centred ** 4).mean() / m2 ** 2 - 3
+    jb = len(resid) / 6 * (skew ** 2 + kurt ** 2 / 4)
+    assert got["jarque_bera"] == pytest.approx(jb, rel=1e-6)
+    assert got["jarque_bera_p"] == pytest.approx(math.exp(-jb / 2), rel=1e-6)
+
+
+def test_cells_give_the_same_fits_as_rows(spark):
+    from droughtlens.operators.models import (
+        conditional_residuals,
+        cross_validate_ratio,
+        fold_of,
+        reduce_to_cells,
+        variance_inflation,
+    )
+
+    # Made-up rows whose covariate repeats within each group, so cells hold several rows.
+    rng = np.random.default_rng(23)
+    rows = []
+    for i in range(160):
+        g = i % 6
+        x = float(g % 3) + (0.5 if i % 4 < 2 else 0.0)
+        rows.append(("A", f"g{g}", i, x, float(0.8 + 0.3 * x + 0.4 * (g - 2.5) + rng.normal(0, 0.6))))
+    rows.append(("A", "g1", 999, 1.5, None))  # a null response is left out
+    df = spark.createDataFrame(rows, "zone string, grp string, rid long, x double, y double")
+    cells = reduce_to_cells(df, ["zone", "grp", "x", fold_of("rid", 4).alias("_fold")], "y")
+    assert cells.count() < 60
+    for method in ("ml", "reml"):
+        by_rows = fit_random_intercept(df, ["zone"], "grp", "y", ["x"], method)
+        by_cells = fit_random_intercept(cells, ["zone"], "grp", "y", ["x"], method)
+        for a, b in zip(by_rows, by_cells):
+            assert a["estimate"] == pytest.approx(b["estimate"], rel=1e-9)
+            assert a["tau2"] == pytest.approx(b["tau2"], rel=1e-9, abs=1e-12)
+            assert a["n_obs"] == b["n_obs"] == 160
+    fits = fit_random_intercept(df, ["zone"], "grp", "y", ["x"])
+    r_rows = conditional_residuals(df, ["zone"], "grp", "y", ["x"], fits)[0]
+    r_cells = conditional_residuals(cells, ["zone"], "grp", "y", ["x"], fits)[0]
+    for k in ("residual_sd", "residual_skewness", "residual_excess_kurtosis", "jarque_bera"):
+        assert r_rows[k] == pytest.approx(r_cells[k], rel=1e-6)
+    cv_rows = {r["lam"]: r for r in cross_validate_ratio(df, ["zone"], "grp", "y", ["x"], "rid", folds=4)}
+    cv_cells = {r["lam"]: r for r in cross_validate_ratio(cells, ["zone"], "grp", "y", ["x"], "rid", folds=4,
+                                                          fold_col="_fold")}
+    for lam, r in cv_rows.items():
+        assert cv_cells[lam]["n"] == r["n"] == 160
+        assert cv_cells[lam]["rmse"] == pytest.approx(r["rmse"], rel=1e-9)
+    v_rows = {d["diagnostic"]: d["value"] for d in variance_inflation(df.where("y IS NOT NULL"), ["zone"], ["x"])}
+    v_cells = {d["diagnostic"]: d["value"] for d in variance_inflation(cells, ["zone"], ["x"])}
+    assert v_rows == pytest.approx(v_cells, rel=1e-9)
 
 
 def test_cross_validation_matches_refitting_each_fold(spark):
