@@ -86,11 +86,37 @@ def _complete(xs: list[str]) -> F.Column:
     return cond
 
 
-def _grid_sums(stats: DataFrame, strata: list[str], p: int) -> DataFrame:
-    """For every stratum and ratio λ: Σ_j of the λ-weighted statistics and Σ_j log(1 + n_j λ)."""
+# Ratios of the second, finer pass: this many, spanning the grid neighbours of the best grid ratio.
+REFINE_POINTS = 41
+
+
+def refine_candidates(grid, best: float) -> tuple:
+    """Ratios between the grid neighbours of ``best`` (log-spaced; evenly spaced from 0)."""
+    k = grid.index(best)
+    lo, hi = grid[max(k - 1, 0)], grid[min(k + 1, len(grid) - 1)]
+    steps = REFINE_POINTS - 1
+    if lo == 0.0:
+        return tuple(hi * i / steps for i in range(REFINE_POINTS))
+    return tuple(lo * (hi / lo) ** (i / steps) for i in range(REFINE_POINTS))
+
+
+def _strata_schema(rows: DataFrame, strata: list[str], extra: list[str]) -> str:
+    fields = [rows.schema[s] for s in strata]
+    return ", ".join([f"`{fld.name}` {fld.dataType.simpleString()}" for fld in fields] + extra)
+
+
+def _grid_sums(stats: DataFrame, strata: list[str], p: int, candidates: DataFrame | None = None) -> DataFrame:
+    """For every stratum and ratio λ: Σ_j of the λ-weighted statistics and Σ_j log(1 + n_j λ).
+
+    The ratios are ``RATIO_GRID`` for every stratum, or the (stratum, ``lam``) rows of
+    ``candidates``, joined to the group table.
+    """
     lam = F.col("lam")
     c = lam / (1 + F.col("n") * lam)
-    with_grid = stats.withColumn("lam", F.explode(F.array(*[F.lit(v) for v in RATIO_GRID])))
+    if candidates is None:
+        with_grid = stats.withColumn("lam", F.explode(F.array(*[F.lit(v) for v in RATIO_GRID])))
+    else:
+        with_grid = stats.join(candidates, strata)
     aggs = [
         F.sum("n").alias("N"), F.count(F.lit(1)).alias("groups"),
         F.sum(F.log1p(F.col("n") * lam)).alias("logdet"),
@@ -103,21 +129,47 @@ def _grid_sums(stats: DataFrame, strata: list[str], p: int) -> DataFrame:
 
 
 def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str, xs: list[str],
-                         method: str = "ml"):
+                         method: str = "ml", refine: bool = True):
     """Fit the model per stratum; return a list of result dicts (one per stratum and term).
 
     ``method`` is ``"ml"`` (maximum likelihood) or ``"reml"`` (restricted maximum
     likelihood, which accounts for the p estimated coefficients: σ² = RSS / (n − p)
     and the profile gains −½ log|XᵀH⁻¹X|, with H = I + λZZᵀ). Each term also gets a
     Wald ``t_value`` and a two-sided normal ``p_value``.
+
+    λ is chosen on ``RATIO_GRID`` and then, with ``refine``, among ``REFINE_POINTS``
+    ratios between the grid neighbours of the best one (a second aggregate over the
+    group table, whose size does not depend on the row count).
     """
     if method not in ("ml", "reml"):
         raise ValueError(f"method must be 'ml' or 'reml', not {method!r}")
     reml = method == "reml"
     p = len(xs) + 1
     stats = group_statistics(as_cells(rows, y).where(_complete(xs)), strata, group, y, xs)
-    grid = _grid_sums(stats, strata, p).collect()
     best, independent = {}, {}
+    _score_ratios(_grid_sums(stats, strata, p).collect(), strata, p, reml, best, independent)
+    if refine and best:
+        candidates = rows.sparkSession.createDataFrame(
+            [(*key, float(v)) for key, fit in best.items() for v in refine_candidates(RATIO_GRID, fit["ratio"])],
+            _strata_schema(rows, strata, ["lam double"]))
+        _score_ratios(_grid_sums(stats, strata, p, candidates).collect(), strata, p, reml, best, {})
+    out = []
+    terms = ["intercept"] + list(xs)
+    for key, fit in best.items():
+        for i, term in enumerate(terms):
+            t_value = float(fit["beta"][i] / fit["se"][i])
+            out.append({**dict(zip(strata, key)), "term": term, "estimate": float(fit["beta"][i]),
+                        "std_error": float(fit["se"][i]), "t_value": t_value,
+                        "p_value": math.erfc(abs(t_value) / math.sqrt(2)), "method": method.upper(),
+                        "n_obs": fit["n"], "n_groups": fit["groups"],
+                        "sigma2": float(fit["sigma2"]), "tau2": float(fit["tau2"]), "ratio": fit["ratio"],
+                        "log_likelihood": float(fit["loglik"]),
+                        "log_likelihood_no_group": float(independent.get(key, float("nan")))})
+    return out
+
+
+def _score_ratios(grid, strata: list[str], p: int, reml: bool, best: dict, independent: dict) -> None:
+    """Profile (restricted) likelihood of each (stratum, λ) row; keep the best fit per stratum in ``best``."""
     for r in grid:
         key = tuple(r[s] for s in strata)
         xx = np.zeros((p, p))
@@ -142,19 +194,6 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
             cov = np.linalg.inv(xx) * sigma2
             best[key] = {"loglik": loglik, "beta": beta, "se": np.sqrt(np.diag(cov)), "sigma2": sigma2,
                          "tau2": r["lam"] * sigma2, "ratio": r["lam"], "n": int(n), "groups": int(r["groups"])}
-    out = []
-    terms = ["intercept"] + list(xs)
-    for key, fit in best.items():
-        for i, term in enumerate(terms):
-            t_value = float(fit["beta"][i] / fit["se"][i])
-            out.append({**dict(zip(strata, key)), "term": term, "estimate": float(fit["beta"][i]),
-                        "std_error": float(fit["se"][i]), "t_value": t_value,
-                        "p_value": math.erfc(abs(t_value) / math.sqrt(2)), "method": method.upper(),
-                        "n_obs": fit["n"], "n_groups": fit["groups"],
-                        "sigma2": float(fit["sigma2"]), "tau2": float(fit["tau2"]), "ratio": fit["ratio"],
-                        "log_likelihood": float(fit["loglik"]),
-                        "log_likelihood_no_group": float(independent.get(key, float("nan")))})
-    return out
 
 
 def variance_inflation(rows: DataFrame, strata: list[str], xs: list[str]) -> list[dict]:
@@ -372,9 +411,7 @@ def _params_frame(rows: DataFrame, strata: list[str], fits: list[dict], p: int)
         key = tuple(f[s] for s in strata)
         by_stratum.setdefault(key, {"sigma2": f["sigma2"], "ratio": f["ratio"], "beta": []})["beta"].append(
             f["estimate"])
-    fields = [rows.schema[s] for s in strata]
-    schema = ", ".join([f"`{fld.name}` {fld.dataType.simpleString()}" for fld in fields]
-                       + [f"b{a} double" for a in range(p)] + ["lam double", "sigma double"])
+    schema = _strata_schema(rows, strata, [f"b{a} double" for a in range(p)] + ["lam double", "sigma double"])
     data = [(*key, *v["beta"], v["ratio"], math.sqrt(v["sigma2"])) for key, v in by_stratum.items()]
     return rows.sparkSession.createDataFrame(data, schema)
 
@@ -501,9 +538,7 @@ def cross_validate_ratio(rows: DataFrame, strata: list[str], group: str, y: str,
         if np.linalg.matrix_rank(xx) < p:
             continue
         betas.append((*key, r["_k"], r["_fold"], *[float(v) for v in np.linalg.solve(xx, xy)]))
-    fields = [rows.schema[s] for s in strata]
-    schema = ", ".join([f"`{fld.name}` {fld.dataType.simpleString()}" for fld in fields]
-                       + ["_k int", "_fold int"] + [f"b{a} double" for a in range(p)])
+    schema = _strata_schema(rows, strata, ["_k int", "_fold int"] + [f"b{a} double" for a in range(p)])
     beta_df = rows.sparkSession.createDataFrame(betas, schema)
     bcols = [F.col(f"b{a}") for a in range(p)]
     u = c_tr * (tr("sy") - sum(bcols[a] * tr(f"sx{a}") for a in range(p)))

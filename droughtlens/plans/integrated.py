@@ -14,11 +14,12 @@ from droughtlens.functions import (
 )
 from droughtlens.operators.integrate import INTEGRATED_COLUMNS
 from droughtlens.operators.models import (
+    RATIO_GRID,
     conditional_residuals,
     cross_validate_ratio,
     fit_negbin_mixed,
-    fold_of,
     fit_random_intercept,
+    fold_of,
     hinge_threshold,
     penalized_spline_threshold,
     reduce_to_cells,
@@ -436,8 +437,9 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
       rather than Poisson counts);
     - ``vif_<feature>`` and ``condition_number``: collinearity of the model features;
     - tuning of the county variance ratio τ²/σ² by 5-fold cross-validation (folds by
-      a hash of report_id): ``cv_best_ratio`` and its ``cv_rmse_best``, against
-      ``cv_rmse_ml_ratio`` (the maximum-likelihood ratio) and ``cv_rmse_no_county``.
+      a hash of report_id) over the ratio grid plus the maximum-likelihood ratio:
+      ``cv_best_ratio`` and its ``cv_rmse_best``, against ``cv_rmse_ml_ratio`` (the
+      maximum-likelihood ratio) and ``cv_rmse_no_county``.
 
     Every fit and check reads the checkpointed cells of :func:`model_cells` (with the
     fold among their keys) instead of rebuilding the integrated assessment table.
@@ -474,8 +476,9 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
             for v in variance_inflation(rows, ["county_type"], features)]
     ml_ratio = {f["county_type"]: f["ratio"] for f in fits if f["term"] == "intercept"}
     by_zone = {}
+    grid = tuple(sorted(set(RATIO_GRID) | set(ml_ratio.values())))
     for r in cross_validate_ratio(rows, ["county_type"], "county", "log_gam", features, "report_id", CV_FOLDS,
-                                  fold_col="_fold"):
+                                  grid=grid, fold_col="_fold"):
         by_zone.setdefault(r["county_type"], []).append(r)
     for zone, scores in by_zone.items():
         best = min(scores, key=lambda r: (r["rmse"], r["lam"]))

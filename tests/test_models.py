@@ -7,13 +7,20 @@ import math
 import numpy as np
 import pytest
 
-from droughtlens.operators.models import RATIO_GRID, fit_random_intercept
+from droughtlens.operators.models import RATIO_GRID, fit_random_intercept, refine_candidates
 
 
 def _brute_force(groups, reml=False):
-    """(Restricted) maximum likelihood over RATIO_GRID with the full covariance matrix of each group."""
+    """(Restricted) maximum likelihood over RATIO_GRID, then over the refined ratios, with dense matrices."""
+    coarse = _best_over(groups, reml, RATIO_GRID)
+    fine = _best_over(groups, reml, refine_candidates(RATIO_GRID, coarse[5]))
+    return max(coarse, fine, key=lambda b: b[0])[:5]
+
+
+def _best_over(groups, reml, ratios):
+    """The best ratio of ``ratios`` with the full covariance matrix of each group."""
     best = None
-    for lam in RATIO_GRID:
+    for lam in ratios:
         xtvx = 0
         xtvy = 0
         for x, y in groups:
@@ -35,7 +42,7 @@ def _brute_force(groups, reml=False):
         if reml:
             loglik -= 0.5 * math.log(np.linalg.det(xtvx))
         if best is None or loglik > best[0]:
-            best = (loglik, beta, sigma2, lam * sigma2, np.sqrt(np.diag(np.linalg.inv(xtvx)) * sigma2))
+            best = (loglik, beta, sigma2, lam * sigma2, np.sqrt(np.diag(np.linalg.inv(xtvx)) * sigma2), lam)
     return best
 
 
