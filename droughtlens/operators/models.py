@@ -295,7 +295,8 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
     Fitted by penalized quasi-likelihood: each iteration forms the IRLS working
     response and weights (variance μ + μ²/θ), fits the weighted random-intercept
     model from per-group sums with the variance of the group effect chosen on a
-    grid, predicts the group effects, and re-estimates θ by moments. Covariates are
+    grid and refined between the grid neighbours of the best value, predicts the
+    group effects, and re-estimates θ by moments. Covariates are
     constant within a cell (stratum, group, covariate values), so the rows are
     reduced once to cells holding n, Σy and Σy²; the iterations run on that table,
     checkpointed with ``spark_checkpoint`` to cut its lineage each round.
@@ -333,22 +334,30 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
         gaggs += [F.sum(F.col(f"swxz{a}") - c * F.col(f"swx{a}") * F.col("swz")).alias(f"b{a}") for a in range(p)]
         gaggs += [F.sum(F.col(f"swxx{a}_{b}") - c * F.col(f"swx{a}") * F.col(f"swx{b}")).alias(f"A{a}_{b}")
                   for a, b in _pairs(p)]
-        grid = groups.withColumn("tau2", F.explode(F.array(*[F.lit(v) for v in RATIO_GRID]))).groupBy(
-            stratum, "tau2").agg(*gaggs).collect()
         best = {}
-        for r in grid:
-            a_mat = np.zeros((p, p))
-            for a, b in _pairs(p):
-                a_mat[a, b] = a_mat[b, a] = r[f"A{a}_{b}"]
-            bvec = np.array([r[f"b{a}"] for a in range(p)])
-            if np.linalg.matrix_rank(a_mat) < p:
-                continue
-            est = np.linalg.solve(a_mat, bvec)
-            ll = -0.5 * (r["logdet"] + r["zz"] - 2 * est @ bvec + est @ a_mat @ est)
-            k = r[stratum]
-            if k not in best or ll > best[k]["ll"]:
-                best[k] = {"ll": ll, "beta": est, "tau2": r["tau2"], "cov": np.linalg.inv(a_mat),
-                           "groups": r["groups"]}
+
+        def score(grid):
+            for r in grid:
+                a_mat = np.zeros((p, p))
+                for a, b in _pairs(p):
+                    a_mat[a, b] = a_mat[b, a] = r[f"A{a}_{b}"]
+                bvec = np.array([r[f"b{a}"] for a in range(p)])
+                if np.linalg.matrix_rank(a_mat) < p:
+                    continue
+                est = np.linalg.solve(a_mat, bvec)
+                ll = -0.5 * (r["logdet"] + r["zz"] - 2 * est @ bvec + est @ a_mat @ est)
+                k = r[stratum]
+                if k not in best or ll > best[k]["ll"]:
+                    best[k] = {"ll": ll, "beta": est, "tau2": r["tau2"], "cov": np.linalg.inv(a_mat),
+                               "groups": r["groups"]}
+
+        score(groups.withColumn("tau2", F.explode(F.array(*[F.lit(v) for v in RATIO_GRID]))).groupBy(
+            stratum, "tau2").agg(*gaggs).collect())
+        # Second pass: τ² between the grid neighbours of each stratum's best grid value.
+        candidates = rows.sparkSession.createDataFrame(
+            [(k, float(v)) for k, b in best.items() for v in refine_candidates(RATIO_GRID, b["tau2"])],
+            _strata_schema(cells, [stratum], ["tau2 double"]))
+        score(groups.join(candidates, stratum).groupBy(stratum, "tau2").agg(*gaggs).collect())
         change = max(float(np.max(np.abs(best[k]["beta"] - beta[k]))) for k in best)
         beta = {k: best[k]["beta"] for k in best}
         tau2 = {k: best[k]["tau2"] for k in best}

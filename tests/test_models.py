@@ -155,8 +155,7 @@ def _negbin_brute_force(x, y, g, max_iter=30, tol=1e-7):
         mu = np.exp(eta)
         w = mu / (1 + mu / theta)
         z = eta + (y - mu) / mu
-        best = None
-        for tau2 in RATIO_GRID:
+        def fit(tau2):
             a_mat, bvec, quad, logdet = np.zeros((p, p)), np.zeros(p), 0.0, 0.0
             for j in groups:
                 m = g == j
@@ -167,9 +166,10 @@ def _negbin_brute_force(x, y, g, max_iter=30, tol=1e-7):
                 quad += z[m] @ v_inv @ z[m]
                 logdet += math.log1p(tau2 * wj.sum())
             est = np.linalg.solve(a_mat, bvec)
-            ll = -0.5 * (logdet + quad - 2 * est @ bvec + est @ a_mat @ est)
-            if best is None or ll > best[0]:
-                best = (ll, est, tau2)
+            return (-0.5 * (logdet + quad - 2 * est @ bvec + est @ a_mat @ est), est, tau2)
+
+        best = max((fit(t) for t in RATIO_GRID), key=lambda b: b[0])
+        best = max([best] + [fit(t) for t in refine_candidates(RATIO_GRID, best[2])], key=lambda b: b[0])
         change = np.max(np.abs(best[1] - beta))
         beta, tau2 = best[1], best[2]
         eta = x @ beta
