@@ -86,18 +86,24 @@ def _complete(xs: list[str]) -> F.Column:
     return cond
 
 
-# Ratios of the second, finer pass: this many, spanning the grid neighbours of the best grid ratio.
-REFINE_POINTS = 41
+# Steps of the second, finer pass across the grid neighbours of the best grid ratio.
+REFINE_STEPS = 40
 
 
 def refine_candidates(grid, best: float) -> tuple:
-    """Ratios between the grid neighbours of ``best`` (log-spaced; evenly spaced from 0)."""
+    """Ratios strictly between the grid neighbours of ``best``, other than ``best`` itself.
+
+    Log-spaced, or evenly spaced when the lower neighbour is 0. Grid values were
+    scored in the first pass already, so scoring them again could only swap a fit
+    for a copy that differs by rounding.
+    """
     k = grid.index(best)
     lo, hi = grid[max(k - 1, 0)], grid[min(k + 1, len(grid) - 1)]
-    steps = REFINE_POINTS - 1
     if lo == 0.0:
-        return tuple(hi * i / steps for i in range(REFINE_POINTS))
-    return tuple(lo * (hi / lo) ** (i / steps) for i in range(REFINE_POINTS))
+        values = [hi * i / REFINE_STEPS for i in range(1, REFINE_STEPS)]
+    else:
+        values = [lo * (hi / lo) ** (i / REFINE_STEPS) for i in range(1, REFINE_STEPS)]
+    return tuple(v for v in values if not math.isclose(v, best, rel_tol=1e-9))
 
 
 def _strata_schema(rows: DataFrame, strata: list[str], extra: list[str]) -> str:
@@ -137,9 +143,9 @@ def fit_random_intercept(rows: DataFrame, strata: list[str], group: str, y: str,
     and the profile gains −½ log|XᵀH⁻¹X|, with H = I + λZZᵀ). Each term also gets a
     Wald ``t_value`` and a two-sided normal ``p_value``.
 
-    λ is chosen on ``RATIO_GRID`` and then, with ``refine``, among ``REFINE_POINTS``
-    ratios between the grid neighbours of the best one (a second aggregate over the
-    group table, whose size does not depend on the row count).
+    λ is chosen on ``RATIO_GRID`` and then, with ``refine``, among the ratios of
+    :func:`refine_candidates` (a second aggregate over the group table, whose size
+    does not depend on the row count).
     """
     if method not in ("ml", "reml"):
         raise ValueError(f"method must be 'ml' or 'reml', not {method!r}")

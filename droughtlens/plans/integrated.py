@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -426,8 +428,9 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
     """Per zone: checks behind the caseload models, one row per diagnostic.
 
     - ``lr_county_effect``: likelihood-ratio statistic of the county random intercept
-      (2 × gain in log likelihood over the model without it; 0 means no county effect),
-      with ``sigma2``, ``tau2`` and ``icc`` (share of variance between counties);
+      (2 × gain in log likelihood over the model without it; 0 means no county effect)
+      and its ``lr_p_value`` (half the χ²(1) tail, as τ² = 0 is a boundary value), with
+      ``sigma2``, ``tau2`` and ``icc`` (share of variance between counties);
     - residuals of the log-GAM model after the predicted county effects:
       ``residual_mean``, ``residual_sd``, ``residual_skewness``,
       ``residual_excess_kurtosis``, and the Jarque–Bera normality statistic
@@ -453,8 +456,11 @@ def model_diagnostics(spark: SparkSession, base_path: str) -> DataFrame:
         if f["term"] != "intercept":
             continue
         zone, total = f["county_type"], f["sigma2"] + f["tau2"]
+        lr = max(2 * (f["log_likelihood"] - f["log_likelihood_no_group"]), 0.0)
         out += [
-            (zone, "lr_county_effect", 2 * (f["log_likelihood"] - f["log_likelihood_no_group"])),
+            (zone, "lr_county_effect", lr),
+            # τ² = 0 is on the boundary, so the statistic is a 50:50 mixture of χ²(0) and χ²(1).
+            (zone, "lr_p_value", 0.5 * math.erfc(math.sqrt(lr / 2))),
             (zone, "sigma2", f["sigma2"]),
             (zone, "tau2", f["tau2"]),
             (zone, "icc", f["tau2"] / total if total > 0 else None),
