@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from droughtlens.llm import bpe, decontamination, secret_scan, sharding, simhash, token_shards
+from droughtlens.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    neighbours,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_shards,
+)
 from droughtlens.session import new_output_dir
 
 END_OF_DOCUMENT = 2
@@ -56,3 +67,25 @@ def random_shards(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash."""
     return simhash.near_duplicate_report(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    return quality.quality_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without strings of 200 bytes that occur more than once."""
+    return substring_dedup.removal_digests(table(spark, folder, "documents"))
