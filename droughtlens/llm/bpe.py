@@ -85,11 +85,26 @@ def join_pieces(tokenizer: Tokenizer, text: str, left: list[Token], right: list[
         window *= 2
 
 
+def letter_table(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the vocabulary writes each Latin-1 letter.
+
+    Such letters are normalised one by one and never split from each other, so words of
+    them can go to the model without the normaliser and the splitter.
+    """
+    def written(letter: str) -> str:
+        if tokenizer.normalizer:
+            letter = tokenizer.normalizer.normalize_str(letter)
+        return "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+    return {c: written(chr(c)) for c in range(256) if chr(c).isalpha()}
+
+
+def is_plain_word(run: str) -> bool:
+    return run.isalpha() and (run.isascii() or max(run) <= "\xff") and len(run) < 100
+
+
 def encode_run(tokenizer: Tokenizer, run: str, piece_chars: int = PIECE_CHARS) -> list[int]:
     """Ids of a text without white space: pieces in parallel, joined as a tree."""
-    if run.isascii() and run.isalpha() and len(run) <= piece_chars:
-        # The normaliser only lowers such a run and the splitter keeps it whole.
-        return [t.id for t in tokenizer.model.tokenize(run.lower())]
     if len(run) <= piece_chars:
         return tokenizer.encode(run, add_special_tokens=False).ids
     cuts = [*range(0, len(run), piece_chars), len(run)]
@@ -112,11 +127,14 @@ class RunMemory(dict):
     """Ids of runs as little-endian bytes, encoded on first sight.
 
     Two generations bound the memory: a full one becomes the older, and what is
-    met again moves back into the younger.
+    met again moves back into the younger. ``lead`` is how the vocabulary writes what
+    stands before each run.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]], width: str, limit: int = REMEMBERED):
-        self.encode_run, self.width, self.limit, self.older = encode, width, limit, {}
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]], width: str, limit: int = REMEMBERED,
+                 lead: str = ""):
+        self.encode_run, self.width, self.limit, self.older, self.lead = encode, width, limit, {}, lead
+        self.model, self.letters = tokenizer.model, letter_table(tokenizer)
         self.tails = {x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, width).tobytes() for x in ",."}
 
     def __missing__(self, run: str) -> bytes:
@@ -125,6 +143,9 @@ class RunMemory(dict):
             if run[-1:] in self.tails and run[:-1].lower().isalpha():
                 # Letters that stay letters in lower case share no token with what follows them.
                 ids = self[run[:-1]] + self.tails[run[-1]]
+            elif is_plain_word(run):
+                tokens = self.model.tokenize(self.lead + run.translate(self.letters))
+                ids = np.array([t.id for t in tokens], self.width).tobytes()
             else:
                 ids = np.array(self.encode_run(run), self.width).tobytes()
         self[run] = ids

@@ -98,37 +98,42 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 class IdEncoder:
     """Ids of whole texts for a byte-level vocabulary, looked up run by run.
 
-    No token reaches from a visible character across a single space into the next run,
-    so texts are cut before such spaces. Where spaces stand at an end of a text or in
-    groups, the whole text is encoded at once.
+    A single space between visible characters starts a token, and a single line break
+    between them is one, so texts are cut there. A text with white space in groups or at
+    an end is encoded at once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known = RunMemory(self.tokenizer, self._spaced, self.width)
+        # Runs at the start of a text or line, and runs behind a space (which the vocabulary writes as U+0120).
+        self.first = RunMemory(self.tokenizer, lambda run: self._visible(run, ""), self.width)
+        self.spaced = RunMemory(self.tokenizer, lambda run: self._visible(run, " "), self.width, lead="\u0120")
+        self.line_break = self._whole("\n")
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _spaced(self, run: str) -> list[int]:
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._ids(text), self.width).tobytes()
+
+    def _visible(self, run: str, before: str) -> list[int]:
         if not run or run[0].isspace() or run[-1].isspace():
-            raise LookupError("a space beside white space")
-        if run.isascii() and run.isalpha():
-            # The splitter keeps a space and letters whole; the vocabulary writes the space as U+0120.
-            return [t.id for t in self.tokenizer.model.tokenize("\u0120" + run)]
-        return self._ids(" " + run)
+            raise LookupError("white space in groups")
+        return self._ids(before + run)
 
     def encode(self, text: str) -> bytes:
         """The ids as the file holds them."""
-        self.known.tidy()
-        first, *runs = text.split(" ")
+        self.first.tidy()
+        self.spaced.tidy()
+        lines = []
         try:
-            if not runs or not first or first[-1].isspace():
-                raise LookupError("no run to look up")
-            return np.array(self._ids(first), self.width).tobytes() + b"".join(map(self.known.__getitem__, runs))
+            for line in text.split("\n"):
+                start, *runs = line.split(" ")
+                lines.append(self.first[start] + b"".join(map(self.spaced.__getitem__, runs)))
         except LookupError:
-            return np.array(self._ids(text), self.width).tobytes()
+            return self._whole(text)
+        return self.line_break.join(lines)
 
 
 @lru_cache(maxsize=2)
