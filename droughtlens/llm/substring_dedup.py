@@ -116,8 +116,30 @@ def _cut_out(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _compare(group: pa.Table, length: int) -> pa.Table:
+def _shared_strings(pieces: DataFrame, length: int) -> DataFrame:
     """Strings that several stretches of one anchor share, as (row, start, n)."""
+    schema = T.StructType.fromDDL("row long, start int, n int")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # stretches of an anchor that may go on in the next batch
+        for batch in batches:
+            table, anchors = pa.Table.from_batches([batch]), batch.column("anchor").to_numpy()
+            if held and anchors[0] != held[-1].column("anchor")[-1].as_py():
+                yield from _compare(pa.concat_tables(held), length).to_batches()
+                held = []
+            cut = int(np.searchsorted(anchors, anchors[-1]))
+            if cut:
+                yield from _compare(pa.concat_tables([*held, table[:cut]]), length).to_batches()
+                held = []
+            held.append(table[cut:])
+        if held:
+            yield from _compare(pa.concat_tables(held), length).to_batches()
+
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, schema)
+
+
+def _compare(group: pa.Table, length: int) -> pa.Table:
+    """Repeated strings among stretches; equal strings always have equal anchors."""
     held = group.column("bytes").to_pylist()
     counts = np.array([len(x) - length + 1 for x in held])
     strings = np.array([xxh64_intdigest(x[k:k + length]) for x, n in zip(held, counts.tolist(), strict=True) for k in range(n)], np.uint64)
@@ -159,8 +181,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Where an anchor has several kinds of stretch, one of each kind is compared with the others.
     mixed = shared.where("open").groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("open"))
     pieces = _cut_out(docs.join(mixed, "row"), length)
-    parts = pieces.groupBy("anchor").applyInArrow(lambda group: _compare(group, length), "row long, start int, n int")
-    return whole.union(parts).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    return whole.union(_shared_strings(pieces, length)).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
 
 def covered(size: int, ranges: list[dict] | None, length: int = LENGTH) -> np.ndarray:
