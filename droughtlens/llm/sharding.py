@@ -19,8 +19,10 @@ from pyspark.sql.window import Window
 
 SHARDS = 24
 SEED = 7
-# Rows in a source block, and in a stretch of a shard: what one task sorts.
-BLOCK_ROWS = 100_000
+# Rows in a source block, and in a stretch of a shard: what one task sorts. Tables of over
+# 200 million rows get larger blocks, so that the matrix of blocks and shards stays small.
+BLOCK_ROWS = 10_000
+MOST_BLOCKS = 20_000
 
 
 def hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int) -> int:
@@ -73,6 +75,7 @@ def shuffle_into_shards(df: DataFrame, n_shards: int = SHARDS, key: str = "doc_i
     """
     df = df.drop("shard", "slot")
     total = df.count()
+    block_rows = max(block_rows, -(-total // MOST_BLOCKS))
     n_blocks = -(-total // block_rows) or 1
 
     def dealt(rows: DataFrame) -> DataFrame:
