@@ -24,13 +24,15 @@ def title_case(c) -> Column:
 
     The text is split after every non-letter; each piece then starts at a word
     boundary, so upper-casing its first character and lower-casing the rest gives
-    the title case without a per-row Python function.
+    the title case without a per-row Python function. A letter whose upper case is
+    several letters (as German sharp s) keeps only the first of them in upper case.
     """
+    def capitalised(piece: Column) -> Column:
+        first = F.upper(F.substring(piece, 1, 1))
+        return F.concat(F.substring(first, 1, 1), F.lower(F.substring(first, 2, 9)), F.lower(F.substring(piece, 2, 1 << 30)))
+
     pieces = F.split(_col(c), r"(?<=\P{L})", -1)
-    return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
-        "",
-    )
+    return F.array_join(F.transform(pieces, capitalised), "")
 
 
 def trim_white_space(c) -> Column:

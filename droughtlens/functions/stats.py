@@ -37,7 +37,7 @@ def count_true(cond) -> Column:
 def count_distinct_with_null(c) -> Column:
     """Distinct values, null counting as one value."""
     c = _col(c)
-    return F.count_distinct(c) + F.max(c.isNull().cast("int"))
+    return F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
 
 
 def round_half_even(c, places: int) -> Column:

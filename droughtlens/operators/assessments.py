@@ -20,24 +20,16 @@ CASELOADS = (
 )
 
 
-# Above this many distinct raw spellings the names are cleaned row by row instead
-# of through a broadcast lookup table.
-MAX_BROADCAST_NAMES = 200_000
-
-
-def with_clean_names(df: DataFrame, raw: str = "raw_county", out: str = "county",
-                     max_broadcast: int = MAX_BROADCAST_NAMES) -> DataFrame:
+def with_clean_names(df: DataFrame, raw: str = "raw_county", out: str = "county") -> DataFrame:
     """Add the cleaned name of ``raw`` as ``out``, cleaning each distinct spelling once.
 
-    The distinct spellings are a partial aggregate (each task sends only the names
-    it saw); their number is counted first and the cleaned-name table is broadcast
-    only under ``max_broadcast`` names, so the large side is never shuffled for it.
-    Beyond the limit the expression is evaluated on every row.
+    The spellings are a partial aggregate: each task sends only the names it saw. What is
+    cleaned is an aggregate's result, so later filters on the clean name cannot move the
+    cleaning back onto the rows. Whether the name table is broadcast is left to its
+    measured size.
     """
-    names = df.select(F.col(raw).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
-    if names.count() > max_broadcast:
-        return df.withColumn(out, clean_name(raw))
-    table = F.broadcast(names.select("_raw", clean_name("_raw").alias("_clean")))
+    names = df.groupBy(F.col(raw).alias("_raw")).agg(F.max(raw).alias("_text"))
+    table = names.where(F.col("_raw").isNotNull()).select("_raw", clean_name("_text").alias("_clean"))
     return df.join(table, df[raw] == table["_raw"], "left").withColumn(out, F.col("_clean")).drop("_raw", "_clean")
 
 
@@ -45,7 +37,7 @@ def normalise_reports(reports: DataFrame, lookup_names: bool = True) -> DataFram
     """Needed columns only; raw county kept as ``raw_county``; NaN caseloads become null.
 
     ``lookup_names`` cleans names through :func:`with_clean_names`; streams, which
-    cannot count ahead, clean row by row.
+    have no table of all spellings, clean row by row.
     """
     base = reports.select(
         "report_id", "facility_code",

@@ -75,6 +75,20 @@ def feed_conflicts(cleaned: DataFrame, values, source: str) -> DataFrame:
     )
 
 
+def conflicting_rows(cleaned: DataFrame, values, source: str) -> DataFrame:
+    """Every distinct delivered row of the keys whose rows disagree, with how often it came."""
+    keys = _key_summary(cleaned, values).where(~_consistent(values)).select(*[F.col(k).alias(f"_{k}") for k in KEY])
+    rows = cleaned.groupBy("raw_county", *KEY, *values).agg(F.count(F.lit(1)).alias("copies"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY])
+    return rows.join(keys, same, "left_semi").select(F.lit(source).alias("source"), *KEY, "raw_county", "copies", *values)
+
+
+def all_conflicting_rows(weather_rows: DataFrame, index_rows: DataFrame) -> DataFrame:
+    """Conflicting rows of both feeds; measures that a feed lacks are null."""
+    return conflicting_rows(weather_rows, WEATHER_VALUES, "weather_monthly").unionByName(
+        conflicting_rows(index_rows, INDEX_VALUES, "climate_indices"), allowMissingColumns=True)
+
+
 def weather_feed(weather: DataFrame) -> DataFrame:
     """Cleaned weather rows (raw spelling kept)."""
     return clean_feed(weather, WEATHER_VALUES)

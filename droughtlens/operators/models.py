@@ -245,19 +245,25 @@ def _by_value(rows: DataFrame, strata: list[str], x: str, y: str) -> DataFrame:
         F.sum("_n").alias("_n"), F.sum("_sy").alias("_sy"), F.sum("_syy").alias("_syy"))
 
 
-# Candidate thresholds of a standardized stress measure: -2.0 to 2.0 in steps of 0.1.
-THRESHOLD_GRID = tuple(round(k / 10, 1) for k in range(-20, 21))
+# Distance between candidate thresholds of a standardized stress measure.
+THRESHOLD_STEP = 0.1
 
 
-def hinge_threshold(rows: DataFrame, strata: list[str], x: str, y: str, grid=THRESHOLD_GRID) -> list[dict]:
+def hinge_threshold(rows: DataFrame, strata: list[str], x: str, y: str, step: float = THRESHOLD_STEP) -> list[dict]:
     """Per stratum, the threshold t where y's slope on x changes: y = a + b x + c max(x - t, 0).
 
     Rows are first reduced to (stratum, x) with n, Σy, Σy² (x takes few values);
     the grid of t is then expanded over that small table and the least-squares
     sums for every t come from one aggregate. The driver solves a 3 × 3 system per
     stratum and threshold and keeps the one with the least residual sum of squares.
+    Candidates cover the observed range of x. ``threshold`` is None unless the slope rises
+    there and the bend is worth its two parameters by the Bayesian information criterion.
     """
     reduced = _by_value(rows, strata, x, y)
+    low, high = reduced.agg(F.min("_x"), F.max("_x")).first()
+    if low is None:
+        return []
+    grid = [k * step for k in range(math.ceil(low / step), math.floor(high / step) + 1)] or [low]
     t = F.col("_t")
     feats = [F.lit(1.0), F.col("_x"), F.greatest(F.col("_x") - t, F.lit(0.0))]
     with_grid = reduced.withColumn("_t", F.explode(F.array(*[F.lit(float(v)) for v in grid])))
@@ -280,7 +286,9 @@ def hinge_threshold(rows: DataFrame, strata: list[str], x: str, y: str, grid=THR
         line = np.linalg.solve(xx[:2, :2], xy[:2])
         rss_line = r["yy"] - 2 * line @ xy[:2] + line @ xx[:2, :2] @ line
         if key not in best or rss < best[key]["rss"]:
-            best[key] = {**dict(zip(strata, key)), "threshold": float(r["_t"]), "intercept": float(coef[0]),
+            n = r["n"]
+            bends = coef[2] > 0 and n * math.log(max(rss_line, 1e-300) / max(rss, 1e-300)) > 2 * math.log(n)
+            best[key] = {**dict(zip(strata, key)), "threshold": round(float(r["_t"]), 9) if bends else None, "intercept": float(coef[0]),
                          "slope_below": float(coef[1]), "slope_above": float(coef[1] + coef[2]),
                          "rss": float(rss), "rss_linear": float(rss_line), "n": int(r["n"])}
     return list(best.values())
@@ -320,8 +328,10 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
     xcols = [F.col(f"x{i}") for i in range(p)]
     theta = {r[stratum]: 1.0 for r in cells.select(stratum).distinct().collect()}
     beta = {k: np.zeros(p) for k in theta}
-    fits = {}
+    fits, unfitted = {}, []
     for iteration in range(1, max_iter + 1):
+        if not theta:
+            break
         mu = F.exp("eta")
         w = mu / (1 + mu / _zone_map(theta)[F.col(stratum)])
         resid = (F.col("sy") - F.col("n") * mu) / mu
@@ -364,6 +374,13 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
             [(k, float(v)) for k, b in best.items() for v in refine_candidates(RATIO_GRID, b["tau2"])],
             _strata_schema(cells, [stratum], ["tau2 double"]))
         score(groups.join(candidates, stratum).groupBy(stratum, "tau2").agg(*gaggs).collect())
+        # Strata whose features do not vary enough cannot be fitted; the others go on without them.
+        for k in [k for k in theta if k not in best]:
+            unfitted.append(k)
+            del theta[k]
+        if not best:
+            break
+        cells, groups = (t.where(F.col(stratum).isin(list(best))) for t in (cells, groups))
         change = max(float(np.max(np.abs(best[k]["beta"] - beta[k]))) for k in best)
         beta = {k: best[k]["beta"] for k in best}
         tau2 = {k: best[k]["tau2"] for k in best}
@@ -384,6 +401,7 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
         for r in moments:
             theta[r[stratum]] = r["m2"] / r["excess"] if r["excess"] > 0 else 1e8
         fits = {k: {**best[k], "theta": theta[k], "iterations": iteration,
+                    "converged": change < tol,
                     "n": next(int(m["n"]) for m in moments if m[stratum] == k)} for k in best}
         if change < tol:
             break
@@ -392,7 +410,7 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
     # Poisson variance μ; per cell Σ (y − μ)² = Σy² − 2μ Σy + n μ².
     mu = F.exp("eta")
     square = F.col("syy") - 2 * mu * F.col("sy") + F.col("n") * mu * mu
-    chi2 = {r[stratum]: r for r in cells.groupBy(stratum).agg(
+    chi2 = {} if not fits else {r[stratum]: r for r in cells.groupBy(stratum).agg(
         F.sum(square / (mu + mu * mu / _zone_map(theta)[F.col(stratum)])).alias("nb"),
         F.sum(square / mu).alias("poisson")).collect()}
     out = []
@@ -406,8 +424,8 @@ def fit_negbin_mixed(rows: DataFrame, stratum: str, group: str, y: str, xs: list
             out.append({stratum: k, "term": term, "estimate": float(f["beta"][i]), "std_error": float(se[i]),
                         "theta": float(f["theta"]), "tau2": float(f["tau2"]), "n_obs": f["n"],
                         "n_groups": int(f["groups"]), "iterations": f["iterations"],
-                        "pearson_dispersion": nb_disp, "poisson_dispersion": pois_disp})
-    return out
+                        "pearson_dispersion": nb_disp, "poisson_dispersion": pois_disp, "converged": f["converged"]})
+    return out + [{stratum: k, "term": term, "converged": False} for k in unfitted for term in terms]
 
 
 def fold_of(key: str, folds: int) -> F.Column:

@@ -23,19 +23,20 @@ from droughtlens.functions import (
 from droughtlens.operators.assessments import PREPARED_COLUMNS
 from droughtlens.plans.base_sql import MONTH_CASE, clean_sql, pearson_sql, with_stages
 from droughtlens.plans.study import Study
+from droughtlens.session import stored
 
 
 def prepared_assessments(spark: SparkSession, base_path: str) -> DataFrame:
-    """One cleaned, labelled row per kept facility report."""
-    return Study(spark, base_path).prepared
+    """One cleaned, labelled row per kept facility report, stored in the work folder."""
+    return stored(Study(spark, base_path).prepared, "prepared_assessments")
 
 
 PREPARED_ASSESSMENTS_SQL = with_stages(f"SELECT {', '.join(PREPARED_COLUMNS)} FROM prepared")
 
 
 def report_quarantine(spark: SparkSession, base_path: str) -> DataFrame:
-    """Reports left out of preparation, with the reason."""
-    return Study(spark, base_path).quarantine
+    """Reports left out of preparation, with the reason, stored in the work folder."""
+    return stored(Study(spark, base_path).quarantine, "report_quarantine")
 
 
 REPORT_QUARANTINE_SQL = with_stages("""

@@ -18,11 +18,16 @@ from droughtlens.operators.seasons import SCORE_COLUMNS, SEASONAL_AGGREGATE_COLU
 from droughtlens.operators.windows import TRAILING_COLUMNS
 from droughtlens.plans.base_sql import with_stages
 from droughtlens.plans.study import Study
+from droughtlens.session import stored
 
 
 def monthly_climate_panel(spark: SparkSession, base_path: str) -> DataFrame:
-    """Cleaned, merged county-month panel of study counties with weather lagged one month."""
-    return Study(spark, base_path).panel.select(*PANEL_COLUMNS)
+    """Cleaned, merged county-month panel of study counties with weather lagged one month.
+
+    The panel and the feed rows set aside as conflicting are stored in the work folder.
+    """
+    conflicting_feed_rows(spark, base_path)
+    return stored(Study(spark, base_path).panel.select(*PANEL_COLUMNS), "monthly_climate_panel")
 
 
 MONTHLY_CLIMATE_PANEL_SQL = with_stages(f"SELECT {', '.join(PANEL_COLUMNS)} FROM panel")
@@ -37,6 +42,12 @@ def dense_lagged_weather(spark: SparkSession, base_path: str) -> DataFrame:
 DENSE_LAGGED_WEATHER_SQL = with_stages("SELECT county, year, month, temp, total_precip FROM dense_weather")
 
 
+def conflicting_feed_rows(spark: SparkSession, base_path: str) -> DataFrame:
+    """Delivered rows of county-months whose rows disagree, stored for the owner of the feed."""
+    s = Study(spark, base_path)
+    return stored(feeds.all_conflicting_rows(s.weather_rows, s.index_rows), "conflicting_feed_rows")
+
+
 def weather_key_conflicts(spark: SparkSession, base_path: str) -> DataFrame:
     """Cleaned county-months of either feed that carry differing rows."""
     s = Study(spark, base_path)

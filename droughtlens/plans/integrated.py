@@ -29,7 +29,7 @@ from droughtlens.operators.models import (
 )
 from droughtlens.plans.base_sql import pearson_sql, with_stages
 from droughtlens.plans.study import Study
-from droughtlens.session import checkpointer, new_output_dir
+from droughtlens.session import checkpointer, new_output_dir, stored
 from droughtlens.sources import write_csv
 
 
@@ -45,8 +45,13 @@ DROUGHT_FEATURE_COLUMNS = (
 
 
 def assessment_drought_features(spark: SparkSession, base_path: str) -> DataFrame:
-    """Per assessment: seasonal drought score, snapshot, trailing rainfall and combined verdict."""
-    return Study(spark, base_path).integrated.select(*DROUGHT_FEATURE_COLUMNS)
+    """Per assessment: seasonal drought score, snapshot, trailing rainfall and combined verdict.
+
+    The table is stored in the work folder, as Parquet and as CSV with a header and 'NA'.
+    """
+    features = stored(Study(spark, base_path).integrated.select(*DROUGHT_FEATURE_COLUMNS), "assessment_drought_features")
+    write_csv(features, new_output_dir(spark, "assessment_drought_features_csv"))
+    return features
 
 
 ASSESSMENT_DROUGHT_FEATURES_SQL = with_stages(f"SELECT {', '.join(DROUGHT_FEATURE_COLUMNS)} FROM integrated")
@@ -128,15 +133,17 @@ FROM integrated GROUP BY ALL
 
 
 def _pct(flag: str):
-    return round_half_even(F.coalesce(F.sum(flag), F.lit(0)) * 100.0 / F.count(F.lit(1)), 1)
+    return round_half_even(safe_divide(F.coalesce(F.sum(flag), F.lit(0)) * 100.0, F.count(F.lit(1))), 1)
 
 
 def summary_overall(spark: SparkSession, base_path: str) -> DataFrame:
-    """Headline statistics over assessments with a rainfall anomaly."""
+    """Headline statistics over assessments with a rainfall anomaly; one row, also where there are none."""
     return Study(spark, base_path).with_anomaly.agg(
         F.count(F.lit(1)).alias("n_obs"),
         count_distinct_with_null("county").alias("n_counties"),
-        count_distinct_with_null("year").alias("n_years"),
+        # Few years: as a set they spare a second distinct count, which would double the rows.
+        (F.size(F.collect_set("year")) + F.coalesce(F.max(F.col("year").isNull().cast("int")), F.lit(0)))
+        .cast("long").alias("n_years"),
         round_half_even(F.avg("gam_caseload_6_59"), 0).alias("mean_gam"),
         round_half_even(F.median("gam_caseload_6_59"), 0).alias("median_gam"),
         F.max("gam_caseload_6_59").alias("max_gam"),
@@ -538,15 +545,18 @@ def negbin_mixed_caseloads(spark: SparkSession, base_path: str) -> DataFrame:
     the variance of the county effect on the log scale. ``pearson_dispersion`` is the
     Pearson statistic of the fit over its residual degrees of freedom (near 1 when
     the negative-binomial variance fits); ``poisson_dispersion`` is the same with
-    the Poisson variance μ, well above 1 when the counts are overdispersed.
+    the Poisson variance μ, well above 1 when the counts are overdispersed. A zone
+    whose features do not vary has null estimates; ``converged`` tells whether a fit
+    settled within its iterations.
     """
     rows = Study(spark, base_path).integrated.where(F.col("county_type").isNotNull())
     fits = fit_negbin_mixed(rows, "county_type", "county", "gam_caseload_6_59", list(MODEL_FEATURES),
                             checkpointer(spark))
     cols = ("county_type", "term", "estimate", "std_error", "theta", "tau2", "n_obs", "n_groups", "iterations",
-            "pearson_dispersion", "poisson_dispersion")
+            "pearson_dispersion", "poisson_dispersion", "converged")
     return spark.createDataFrame(
-        [tuple(f[c] for c in cols) for f in fits],
+        [tuple(f.get(c) for c in cols) for f in fits],
         "county_type string, term string, estimate double, std_error double, theta double, tau2 double, "
-        "n_obs long, n_groups long, iterations int, pearson_dispersion double, poisson_dispersion double",
+        "n_obs long, n_groups long, iterations int, pearson_dispersion double, poisson_dispersion double, "
+        "converged boolean",
     )

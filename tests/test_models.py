@@ -115,7 +115,7 @@ def test_variance_inflation_matches_numpy(spark):
 
 
 def test_hinge_threshold_matches_least_squares(spark):
-    from droughtlens.operators.models import THRESHOLD_GRID, hinge_threshold
+    from droughtlens.operators.models import hinge_threshold
 
     # Made-up response that bends upward at x = 0.5, with repeated x values and noise.
     rng = np.random.default_rng(11)
@@ -125,7 +125,7 @@ def test_hinge_threshold_matches_least_squares(spark):
     df = spark.createDataFrame(rows, "zone string, x double, y double")
     got = hinge_threshold(df, ["zone"], "x", "y")[0]
     best = None
-    for t in THRESHOLD_GRID:
+    for t in [k / 10 for k in range(-30, 31)]:
         design = np.column_stack([np.ones_like(x), x, np.maximum(x - t, 0)])
         if np.linalg.matrix_rank(design) < 3:
             continue
