@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -11,32 +13,19 @@ def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]
 
 
-@pytest.fixture(scope="session", autouse=True)
-def importable_workers():
-    """Worker processes import the library from the repository, as the tests do."""
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    os.environ["PYTHONPATH"] = os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])
-
-
 @pytest.fixture(scope="session")
-def spark(importable_workers, request):
-    return request.getfixturevalue("_session")
-
-
-@pytest.fixture(scope="session")
-def _session(importable_workers):
-    import tempfile
-
-    from pyspark.sql import SparkSession
-
+def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[8]").appName("corpus-tests")
-        .config("spark.sql.shuffle.partitions", "4").config("spark.ui.enabled", "false")
+        .config("spark.sql.shuffle.partitions", "8").config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC").config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Worker processes import the library from the repository, as the tests do.
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    session.sparkContext.environment["PYTHONPATH"] = root
     yield session
 
 
