@@ -1,16 +1,19 @@
 """Remove every byte inside a long string that also starts somewhere else.
 
-All strings of ``length`` bytes are compared, across and within documents, without sorting
-all suffixes. Each string belongs to the smallest hash among its short substrings, its
-anchor. Equal strings have equal anchors at equal places, so neighbouring strings that share
-an anchor form a stretch that is compared as a whole: a stretch that occurs twice settles
-all its strings at once. Only where stretches with one anchor differ, at the edges of
-repeated passages, are strings compared one by one, once for each kind of stretch.
+Equal strings are neighbours in a suffix array, but an array for each part of the corpus
+would miss what repeats between parts. So texts are first dealt out by content: each string
+belongs to the smallest hash among its short substrings, its anchor, and neighbouring strings
+with one anchor form a stretch. Equal strings have equal anchors at equal places, so they
+meet in one shard. Stretches whose anchor is nowhere else hold no repeats, and exact copies
+of a stretch are counted beforehand, so that a passage with a million copies is sorted once.
+The rest of each shard gets its suffix array, with common prefixes, by external induced
+sorting (:mod:`droughtlens.llm.suffix_sort`).
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,11 +25,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh64_intdigest
 
 from droughtlens.llm.rows import map_texts, text_slices
+from droughtlens.llm.suffix_sort import BATCH, suffix_array
 from droughtlens.session import new_output_dir
 
 LENGTH = 200
 # Bytes of the substrings that anchors are chosen from (a power of two).
 GRAM = 32
+# Bytes of stretches in a shard, on average; one with a very frequent anchor may hold more.
+SHARD_BYTES = 16 << 20
+# In a shard 0 ends the text and 1 each stretch, so bytes move up by two (UTF-8 has none over 0xF4).
+SHIFTED = bytes((b + 2) % 256 for b in range(256))
+PADDING = 8
 
 
 def gram_hashes(raw: np.ndarray, gram: int = GRAM) -> np.ndarray:
@@ -116,45 +125,48 @@ def _cut_out(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _shared_strings(pieces: DataFrame, length: int) -> DataFrame:
-    """Strings that several stretches of one anchor share, as (row, start, n)."""
+def _shared_strings(pieces: DataFrame, length: int, shards: int) -> DataFrame:
+    """Strings that several stretches share, as (row, start, n): one suffix array a shard."""
     schema = T.StructType.fromDDL("row long, start int, n int")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []  # stretches of an anchor that may go on in the next batch
-        for batch in batches:
-            table, anchors = pa.Table.from_batches([batch]), batch.column("anchor").to_numpy()
-            if held and anchors[0] != held[-1].column("anchor")[-1].as_py():
-                yield from _compare(pa.concat_tables(held), length).to_batches()
-                held = []
-            cut = int(np.searchsorted(anchors, anchors[-1]))
-            if cut:
-                yield from _compare(pa.concat_tables([*held, table[:cut]]), length).to_batches()
-                held = []
-            held.append(table[cut:])
-        if held:
-            yield from _compare(pa.concat_tables(held), length).to_batches()
-
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, schema)
-
-
-def _compare(group: pa.Table, length: int) -> pa.Table:
-    """Repeated strings among stretches; equal strings always have equal anchors."""
-    held = group.column("bytes").to_pylist()
-    counts = np.array([len(x) - length + 1 for x in held])
-    strings = np.array([xxh64_intdigest(x[k:k + length]) for x, n in zip(held, counts.tolist(), strict=True) for k in range(n)], np.uint64)
-    _, which, copies = np.unique(strings, return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(held)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hit = np.flatnonzero(copies[which] > 1)
-    # Neighbouring hits of one stretch become one range.
-    first = np.flatnonzero(np.diff(hit, prepend=-2) * (owner[hit] == np.roll(owner[hit], 1)) != 1)
-    sizes = np.diff(np.append(first, len(hit)))
-    at = owner[hit[first]]
+        places = []
+        with tempfile.TemporaryFile() as shard:
+            for batch in batches:
+                held = [x.translate(SHIFTED) for x in batch.column("bytes").to_pylist()]
+                shard.write(b"\1".join([*held, b""]))
+                places.append(batch.select(["row", "start"]).append_column("size", pa.array([len(x) for x in held], pa.int64())))
+            if places:
+                shard.write(bytes(1 + PADDING))
+                shard.flush()
+                text = np.asarray(np.memmap(shard, np.uint8, "r"))
+                yield from _repeated(text, pa.Table.from_batches(places), length).cast(to_arrow_schema(schema)).to_batches()
+
+    # Equal strings have equal anchors, so they always meet in one shard.
+    return pieces.repartition(shards, "anchor").mapInArrow(run, schema)
+
+
+def _repeated(text: np.ndarray, pieces: pa.Table, length: int) -> pa.Table:
+    """Runs of places in the pieces of a shard whose next ``length`` bytes also start elsewhere in it."""
+    order, shared = suffix_array(text, length, PADDING)
+    again = np.zeros(len(order), bool)
+    for k in range(0, len(order), BATCH):
+        # Equal strings are neighbours in the order of suffixes.
+        near = shared[k:k + BATCH + 1] >= length
+        part = order[k:k + BATCH]
+        again[part[near[:len(part)] | near[1:len(part) + 1]]] = True
+    sizes = pieces.column("size").to_numpy()
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    hit = np.flatnonzero(again)
+    piece = np.searchsorted(begins, hit, "right") - 1
+    inside = hit - begins[piece] <= sizes[piece] - length  # the others reach into the next piece
+    hit, piece = hit[inside], piece[inside]
+    first = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(piece, prepend=-1) != 0))
+    at = piece[first]
     return pa.table({
-        "row": group.column("row").take(pa.array(at)),
-        "start": pa.array((group.column("start").to_numpy()[at] + place[hit[first]]).astype(np.int32)),
-        "n": pa.array(sizes.astype(np.int32)),
+        "row": pieces.column("row").take(pa.array(at)),
+        "start": pieces.column("start").to_numpy()[at] + hit[first] - begins[at],
+        "n": np.diff(np.append(first, len(hit))),
     })
 
 
@@ -181,7 +193,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Where an anchor has several kinds of stretch, one of each kind is compared with the others.
     mixed = shared.where("open").groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("open"))
     pieces = _cut_out(docs.join(mixed, "row"), length)
-    return whole.union(_shared_strings(pieces, length)).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    size = shared.where("open").agg(F.sum(F.col("n") + length)).first()[0] or 0
+    shards = max(spark.sparkContext.defaultParallelism, -(-size // SHARD_BYTES))
+    return whole.union(_shared_strings(pieces, length, shards)).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
 
 def covered(size: int, ranges: list[dict] | None, length: int = LENGTH) -> np.ndarray:
