@@ -9,7 +9,7 @@ The priority queue of a sweep is a file mapped into memory, with a stretch for e
 character that fills up in order of arrival, so the smallest entries are always the next
 ones in the file. Entries carry a suffix and the length of the prefix that it shares with
 the one before. They are taken in batches: all entries ahead of the first place that the
-batch itself fills. Memory holds the text, marks and seeds; the queues stay on disk but for
+batch itself fills. Memory holds the text, marks and seeds; large queues stay on disk but for
 the pages in use. Their files have no name and vanish with the task, like Spark's own spills.
 """
 
@@ -21,11 +21,15 @@ import numpy as np
 
 # Entries taken from a queue at once, at most.
 BATCH = 1 << 16
+# Queues over this size spill to disk.
+MEMORY_BYTES = 96 << 20
 FAR = np.int16(32000)  # above any common prefix that is counted
 
 
-def on_disk(size: int, kind: type) -> np.ndarray:
-    """An array of zeros in an unnamed scratch file."""
+def queue_room(size: int, kind: type) -> np.ndarray:
+    """An array of zeros; a large one lies in an unnamed scratch file."""
+    if size * np.dtype(kind).itemsize <= MEMORY_BYTES:
+        return np.zeros(size, kind)
     with tempfile.TemporaryFile() as f:
         f.truncate(size * np.dtype(kind).itemsize)
         return np.asarray(np.memmap(f, kind, "r+", shape=(size,)))
@@ -135,14 +139,14 @@ def sweep(text: np.ndarray, small: np.ndarray, wanted: bool, queue: np.ndarray,
 def induce(text: np.ndarray, n: int, small: np.ndarray, seeds: np.ndarray, most: int = 0) -> tuple[np.ndarray, np.ndarray | None]:
     """All suffixes in order, from seeds in order; with ``most``, also what neighbours share."""
     ends = np.cumsum(np.bincount(text[:n]))
-    queue, chars = on_disk(n, np.int32 if n < 1 << 31 else np.int64), text[seeds]
+    queue, chars = queue_room(n, np.int32 if n < 1 << 31 else np.int64), text[seeds]
     queue[:] = -1
     # Seeds wait at the end of their character's stretch.
     places = ends[chars] - np.searchsorted(chars, chars, "right") + np.arange(len(seeds))
     queue[places] = seeds
     shared = None
     if most:
-        shared = on_disk(n + 1, np.int16)
+        shared = queue_room(n + 1, np.int16)
         shared[:] = -1
         shared[places[1:]] = common_prefix(text, seeds[:-1], seeds[1:], most)
         # The first seed of a character may follow other suffixes: compared when it is taken.
