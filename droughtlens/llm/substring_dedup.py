@@ -13,7 +13,6 @@ sorting (:mod:`droughtlens.llm.suffix_sort`).
 from __future__ import annotations
 
 import hashlib
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +30,8 @@ from droughtlens.session import new_output_dir
 LENGTH = 200
 # Bytes of the substrings that anchors are chosen from (a power of two).
 GRAM = 32
-# Bytes of stretches in a shard, on average; one with a very frequent anchor may hold more.
-SHARD_BYTES = 16 << 20
+# Bytes of stretches after which a shard ends, at the next anchor.
+SHARD_BYTES = 8 << 20
 # In a shard 0 ends the text and 1 each stretch, so bytes move up by two (UTF-8 has none over 0xF4).
 SHIFTED = bytes((b + 2) % 256 for b in range(256))
 PADDING = 8
@@ -125,29 +124,34 @@ def _cut_out(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _shared_strings(pieces: DataFrame, length: int, shards: int) -> DataFrame:
-    """Strings that several stretches share, as (row, start, n): one suffix array a shard."""
+def _shared_strings(pieces: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Strings that several stretches share, as (row, start, n): one suffix array for each ``shard_bytes``."""
     schema = T.StructType.fromDDL("row long, start int, n int")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = []
-        with tempfile.TemporaryFile() as shard:
-            for batch in batches:
-                held = [x.translate(SHIFTED) for x in batch.column("bytes").to_pylist()]
-                shard.write(b"\1".join([*held, b""]))
-                places.append(batch.select(["row", "start"]).append_column("size", pa.array([len(x) for x in held], pa.int64())))
-            if places:
-                shard.write(bytes(1 + PADDING))
-                shard.flush()
-                text = np.asarray(np.memmap(shard, np.uint8, "r"))
-                yield from _repeated(text, pa.Table.from_batches(places), length).cast(to_arrow_schema(schema)).to_batches()
-
-    # Equal strings have equal anchors, so they always meet in one shard.
-    return pieces.repartition(shards, "anchor").mapInArrow(run, schema)
-
-
-def _repeated(text: np.ndarray, pieces: pa.Table, length: int) -> pa.Table:
+        def found():
+            return _repeated(pa.Table.from_batches(shard), length).cast(to_arrow_schema(schema)).to_batches()
+
+        shard = []
+        for batch in batches:
+            if sum(x.nbytes for x in shard) >= shard_bytes:
+                # A shard ends between two anchors, since equal strings have equal anchors.
+                others = np.flatnonzero(batch.column("anchor").to_numpy() != shard[-1].column("anchor")[-1].as_py())
+                if len(others):
+                    shard.append(batch[:others[0]])
+                    yield from found()
+                    shard, batch = [], batch[others[0]:]
+            shard.append(batch)
+        if shard:
+            yield from found()
+
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, schema)
+
+
+def _repeated(pieces: pa.Table, length: int) -> pa.Table:
     """Runs of places in the pieces of a shard whose next ``length`` bytes also start elsewhere in it."""
+    held = [x.translate(SHIFTED) for x in pieces.column("bytes").to_pylist()]
+    text = np.frombuffer(b"\1".join([*held, bytes(1 + PADDING)]), np.uint8)
     order, shared = suffix_array(text, length, PADDING)
     again = np.zeros(len(order), bool)
     for k in range(0, len(order), BATCH):
@@ -155,7 +159,7 @@ def _repeated(text: np.ndarray, pieces: pa.Table, length: int) -> pa.Table:
         near = shared[k:k + BATCH + 1] >= length
         part = order[k:k + BATCH]
         again[part[near[:len(part)] | near[1:len(part) + 1]]] = True
-    sizes = pieces.column("size").to_numpy()
+    sizes = np.array([len(x) for x in held])
     begins = np.cumsum(sizes + 1) - sizes - 1
     hit = np.flatnonzero(again)
     piece = np.searchsorted(begins, hit, "right") - 1
@@ -181,21 +185,20 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = spark.read.parquet(path)
 
     # Equal stretches are counted first, so that a passage with many copies is one row from here on.
-    bodies = found.groupBy("anchor", "body").agg(F.count("*").alias("copies"), F.min("row").alias("one"))
+    spot = F.xxhash64("row", "start")
+    bodies = found.groupBy("anchor", "body").agg(F.count("*").alias("copies"), F.min(spot).alias("one"))
     kinds = bodies.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("copies").alias("most")).where("kinds > 1 or most > 1")
     known = bodies.join(kinds.select("anchor", "kinds"), "anchor")
     path = new_output_dir(spark, "shared_stretches")
     found.join(known, ["anchor", "body"]).where("copies > 1 or kinds > 1").select(
-        "row", "start", "n", "anchor", "copies", (F.expr("kinds > 1 and row = one")).alias("open")).write.parquet(path)
+        "row", "start", "n", "anchor", "copies", ((F.col("kinds") > 1) & (spot == F.col("one"))).alias("open")).write.parquet(path)
     shared = spark.read.parquet(path)
 
     whole = shared.where("copies > 1").select("row", "start", "n")
     # Where an anchor has several kinds of stretch, one of each kind is compared with the others.
-    mixed = shared.where("open").groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("open"))
+    mixed = shared.where("open").groupBy("row").agg(F.collect_set(F.struct("anchor", "start", "n")).alias("open"))
     pieces = _cut_out(docs.join(mixed, "row"), length)
-    size = shared.where("open").agg(F.sum(F.col("n") + length)).first()[0] or 0
-    shards = max(spark.sparkContext.defaultParallelism, -(-size // SHARD_BYTES))
-    return whole.union(_shared_strings(pieces, length, shards)).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    return whole.union(_shared_strings(pieces, length)).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
 
 def covered(size: int, ranges: list[dict] | None, length: int = LENGTH) -> np.ndarray:

@@ -23,6 +23,8 @@ import numpy as np
 BATCH = 1 << 16
 # Queues over this size spill to disk.
 MEMORY_BYTES = 96 << 20
+# Strings of names up to this long are sorted in memory at once.
+FEW_NAMES = 1 << 20
 FAR = np.int16(32000)  # above any common prefix that is counted
 
 
@@ -181,7 +183,21 @@ def sorted_seeds(text: np.ndarray, n: int, small: np.ndarray) -> np.ndarray:
     names[number] = np.concatenate([[0], np.cumsum(differ)])
     if differ.all():
         return ordered
-    return seeds[suffix_array(names)[0]]
+    return seeds[by_doubling(names) if len(names) <= FEW_NAMES else suffix_array(names)[0]]
+
+
+def by_doubling(names: np.ndarray) -> np.ndarray:
+    """Suffixes of a short string in order: sorted by 1 name, then by 2, 4, 8 and so on."""
+    rank, span = names.astype(np.int64), 1
+    while True:
+        behind = np.append(rank[span:] + 1, np.zeros(min(span, len(rank)), np.int64))
+        both = rank * (len(rank) + 1) + behind
+        order = np.argsort(both)
+        new = np.append(0, np.diff(both[order]) != 0)
+        rank[order] = np.cumsum(new)
+        span *= 2
+        if new[1:].all():
+            return order
 
 
 def suffix_array(text: np.ndarray, most: int = 0, padding: int = 0) -> tuple[np.ndarray, np.ndarray | None]:

@@ -14,10 +14,11 @@ def shared(a: bytes, b: bytes, most: int) -> int:
 
 
 @pytest.mark.parametrize("letters", [1, 2, 4, 250])
-@pytest.mark.parametrize(("batch", "memory"), [(16, 0), (1 << 16, 1 << 20)])
-def test_order_and_common_prefixes(letters, batch, memory, monkeypatch):
+@pytest.mark.parametrize(("batch", "memory", "names"), [(16, 0, 1), (1 << 16, 1 << 20, 1 << 18)])
+def test_order_and_common_prefixes(letters, batch, memory, names, monkeypatch):
     monkeypatch.setattr(suffix_sort, "BATCH", batch)
     monkeypatch.setattr(suffix_sort, "MEMORY_BYTES", memory)
+    monkeypatch.setattr(suffix_sort, "FEW_NAMES", names)
     draw = np.random.default_rng(letters)
     for size in [0, 1, 2, *draw.integers(3, 300, 40)]:
         text = draw.integers(1, letters + 1, size).astype(np.uint8)
