@@ -141,7 +141,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     null key is kept and its text takes part; where a whole group has no key, neither has
     the component.
     """
-    prints = with_fingerprints(docs.select(key, text), text, shingle_words).drop(text)
+    return _grouped(docs.select(key, text), key, text, shingle_words, distance).drop("group")
+
+
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, distance: int) -> DataFrame:
+    """All columns but the text, ``simhash``, ``component_id`` and ``group``, the group's smallest fingerprint."""
+    prints = with_fingerprints(docs, text, shingle_words).drop(text)
     # Read three times below, made once: the table in the shared folder also outlives lost executors.
     prints = checkpointer(docs.sparkSession)(prints)
     firsts = prints.groupBy("simhash").agg(F.min(key).alias("first"))
@@ -149,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     grouped = firsts.join(groups, firsts["simhash"] == groups["node"], "left").select(
         "simhash", "first", F.coalesce("component", "simhash").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(smallest, "group").select("simhash", "component_id"), "simhash")
+    return prints.join(grouped.join(smallest, "group").select("simhash", "component_id", "group"), "simhash")
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
@@ -158,8 +163,16 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_first_of_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller key; rows without a key stay."""
-    groups = near_duplicate_groups(docs, key, text, **options)
-    later = groups.where(F.col(key) > F.col("component_id")).select(key).distinct()
-    return docs.join(later, key, "left_anti")
+def keep_first_of_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                        shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with exactly one row of each group of near duplicates.
+
+    The row with the smallest key stays. A null key comes after all others; rows that share
+    a key are told apart by their text, and of repeated rows one stays.
+    """
+    row = F.xxhash64(key, text)
+    groups = _grouped(docs.select(key, text, row.alias("_kept_row")), key, text, shingle_words, distance)
+    kept = groups.groupBy("group").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_kept_row"))).alias("first"))
+    # Rows are dealt out by their hash once, for the join and for dropping repeats.
+    found = docs.withColumn("_kept_row", row).join(kept.select("first._kept_row"), "_kept_row", "left_semi")
+    return found.dropDuplicates(["_kept_row", key]).select(*[f"`{c}`" for c in docs.columns])

@@ -72,5 +72,16 @@ def test_groups_of_documents(spark, odd_docs, empty_docs, prose):
     expected = sorted(repr((r.doc_id, f"{prints[i]:016x}", smallest.get(group[i]))) for i, r in enumerate(data))
     assert sorted(repr(tuple(r)) for r in rows) == expected
     kept = keep_first_of_group(docs).collect()
+    assert len(kept) == len(set(group.values()))
     assert {r.doc_id for r in kept if r.doc_id is not None} == set(smallest.values())
     assert near_duplicate_report(empty_docs).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, prose):
+    a, b, c = (prose(200, k) for k in (71, 72, 73))
+    rows = [(5, a), (3, a.replace("e", "E")), (5, b), (None, b), (None, c), (None, c), (8, b), (8, b)]
+    docs = spark.createDataFrame([(k, t, {"n": k or 0}) for k, t in rows], "doc_id long, text string, more map<string,long>")
+    kept = keep_first_of_group(docs)
+    assert kept.columns == docs.columns
+    # A key that two texts share costs neither of them its group.
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, [(3, a.replace("e", "E")), (5, b), (None, c)]))
