@@ -2,12 +2,14 @@
 
 Documents that overlap are found through lines that few documents share: each document is
 paired with the first holder of each such line. The two are aligned by patience diff, and
-the aligned blocks go from the later document. A line that very many documents share needs
-no search for a partner: it goes from every document but the first that has it.
+the aligned blocks go from the later document. A passage that very many documents share
+needs no search for a partner: it goes from every document but the first that has it. It is
+found by its shortest runs of lines that have enough words, so short lines count together.
 """
 
 from __future__ import annotations
 
+import struct
 from bisect import bisect_left
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from xxhash import xxh64_digest
 
 from droughtlens.session import new_output_dir
 
@@ -85,6 +88,41 @@ def common_blocks(later: list, words: list[int], earlier: list, least: int = BLO
     return gone
 
 
+def short_runs(lines: list, words: list[int], least: int = BLOCK_WORDS) -> list[tuple[int, int]]:
+    """First and last places of the shortest runs with ``least`` words from each line on, and up to each line.
+
+    Blank lines (None) do not count. The runs inside a passage of ``least`` words cover all its lines.
+    """
+    at = [k for k, line in enumerate(lines) if line is not None]
+    runs, start, behind, stop, ahead = set(), 0, 0, 0, 0
+    for k, place in enumerate(at):
+        behind += words[place]
+        while start < k and behind - words[at[start]] >= least:
+            behind, start = behind - words[at[start]], start + 1
+        if behind >= least:
+            runs.add((at[start], place))
+        while stop < len(at) and ahead < least:
+            ahead, stop = ahead + words[at[stop]], stop + 1
+        if ahead >= least:
+            runs.add((place, at[stop - 1]))
+        ahead -= words[place]
+    return sorted(runs)
+
+
+def run_code(lines: list, first: int, last: int) -> int:
+    """One hash for the lines of a run, whatever blank lines are between them."""
+    held = [line for line in lines[first:last + 1] if line is not None]
+    return held[0] if len(held) == 1 else struct.unpack("<q", xxh64_digest(struct.pack(f"<{len(held)}q", *held)))[0]
+
+
+def behind_blanks(lines: list, k: int) -> int | None:
+    """The next line after ``k`` if only blank lines, and at least one, are between."""
+    after = k + 1
+    while after < len(lines) and lines[after] is None:
+        after += 1
+    return after if k + 1 < after < len(lines) else None
+
+
 def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", rare: int = RARE_LINES,
                         least: int = BLOCK_WORDS) -> DataFrame:
     """Per document and text with repeated passages: ``id``, ``print`` and ``gone``, the line numbers to remove."""
@@ -92,36 +130,62 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     line = F.split(F.col(text), "\n")
     hashes = F.transform(line, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
     counts = F.transform(line, lambda x: F.size(F.split(F.trim(x), r"\s+")))
-    # Hashes of lines are a tenth of the text; written once, they serve every step below.
+    hashed = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("print"), hashes.alias("lines"), counts.alias("words"))
+    with_runs = T.StructType.fromDDL(
+        "id long, print long, lines array<long>, words array<int>, run array<long>, start array<int>, stop array<int>, after array<int>")
+
+    def add_runs(batches):
+        for batch in batches:
+            rows = batch.to_pydict()
+            runs = [short_runs(a, w, least) for a, w in zip(rows["lines"], rows["words"], strict=True)]
+            both = list(zip(rows["lines"], runs, strict=True))
+            yield pa.RecordBatch.from_pydict(rows | {
+                "run": [[run_code(a, *r) for r in found] for a, found in both],
+                "start": [[r[0] for r in found] for found in runs], "stop": [[r[1] for r in found] for found in runs],
+                "after": [[behind_blanks(a, r[1]) for r in found] for a, found in both],
+            }, schema=to_arrow_schema(with_runs))
+
+    # Hashes of lines and runs are a tenth of the text; written once, they serve every step below.
     path = new_output_dir(spark, "line_hashes")
-    docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).alias("id"), F.xxhash64(text).alias("print"), hashes.alias("lines"), counts.alias("words"),
-    ).write.parquet(path)
+    hashed.mapInArrow(add_runs, with_runs).write.parquet(path)
     coded = spark.read.parquet(path)
 
-    lines = coded.select("id", "print", F.posexplode(F.arrays_zip("lines", "words"))).select(
-        "id", "print", "pos", F.col("col.lines").alias("line"), F.col("col.words").alias("n")).where("line is not null")
-    holders = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("held")).where(
-        "last > first").drop("last")
-    shared = lines.join(holders, "line").where("id > first")
+    def shared(parts: DataFrame, by: str) -> DataFrame:
+        """Lines or runs that a document with a smaller key has too, with the first such key."""
+        holders = parts.groupBy(by).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("held")).where(
+            "last > first").drop("last")
+        return parts.join(holders, by).where("id > first")
 
-    pairs = shared.where(F.col("held") <= rare).select("id", "print", "first").distinct()
+    lines = coded.select("id", "print", F.explode("lines").alias("line")).where("line is not null")
+    runs = coded.select("id", "print", F.inline(F.arrays_zip("run", "start", "stop", "after")))
+
+    pairs = shared(lines, "line").where(F.col("held") <= rare).select("id", "print", "first").distinct()
     met = (
         pairs.join(coded.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
         .join(coded, ["id", "print"]).select("id", "print", "lines", "words", "earlier")
     )
-    schema = T.StructType.fromDDL("id long, print long, gone array<int>")
+    schema = T.StructType.fromDDL("id long, print long, pos array<int>, after array<int>")
 
     def run(batches):
         for batch in batches:
             rows = batch.to_pydict()
             gone = [common_blocks(a, w, b, least) for a, w, b in zip(rows["lines"], rows["words"], rows["earlier"], strict=True)]
-            yield pa.RecordBatch.from_pydict({"id": rows["id"], "print": rows["print"], "gone": gone}, schema=to_arrow_schema(schema))
-
-    aligned = met.mapInArrow(run, schema).select("id", "print", F.explode("gone").alias("pos"))
-    frequent = shared.where((F.col("held") > rare) & (F.col("n") >= least)).select("id", "print", "pos")
-    # One list a document, no longer than the document has lines.
-    return aligned.union(frequent).groupBy("id", "print").agg(F.collect_set("pos").alias("gone"))
+            after = [[None if a[k] is None else behind_blanks(a, k) for k in found]
+                     for a, found in zip(rows["lines"], gone, strict=True)]
+            yield pa.RecordBatch.from_pydict(
+                {"id": rows["id"], "print": rows["print"], "pos": gone, "after": after}, schema=to_arrow_schema(schema))
+
+    aligned = met.mapInArrow(run, schema).select("id", "print", F.inline(F.arrays_zip("pos", "after")))
+    frequent = shared(runs, "run").where(F.col("held") > rare).select(
+        "id", "print", "stop", "after", F.explode(F.sequence("start", "stop")).alias("pos")).select(
+        "id", "print", "pos", F.when(F.col("pos") == F.col("stop"), F.col("after")).alias("after"))
+    # One list a document, no longer than the document has lines. Blank lines between removed lines go too.
+    listed = aligned.union(frequent).groupBy("id", "print").agg(
+        F.collect_set("pos").alias("gone"), F.collect_set(F.when(F.col("after").isNotNull(), F.struct("pos", "after"))).alias("gaps"))
+    closed = F.filter("gaps", lambda gap: F.array_contains("gone", gap["after"]))
+    blank = F.flatten(F.transform(closed, lambda gap: F.sequence(gap["pos"] + 1, gap["after"] - 1)))
+    return listed.select("id", "print", F.array_union("gone", blank).alias("gone"))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", rare: int = RARE_LINES,

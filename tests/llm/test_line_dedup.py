@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from droughtlens.llm.line_dedup import align, common_blocks, without_repeated_lines
+from droughtlens.llm.line_dedup import align, common_blocks, short_runs, without_repeated_lines
 
 
 def longest_common(a, b):
@@ -41,9 +41,30 @@ def test_later_documents_lose_what_earlier_ones_have(spark, odd_docs, empty_docs
     rows += [(1000, rows[7][1]), (1001, None), (None, rows[7][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS id", "'y' AS gone")
     got = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
-    assert got[0].text == rows[0][1] and got[7].text == f"{own[7]}\nyes\n{passage}"
-    assert got[57].text == own[57] and got[8].text == f"{own[8]}\nyes\nend"
+    assert got[0].text == rows[0][1] and got[7].text == f"{own[7]}\n{passage}"
+    assert got[57].text == own[57] and got[8].text == own[8]
     assert set(got[1000].text.split("\n")) <= {"yes", ""} and got[1001].text is None and got[None].text == rows[7][1]
     plain = {r.doc_id: r.text for r in without_repeated_lines(odd_docs).collect()}
     assert plain[50] and not plain[51].strip() and without_repeated_lines(odd_docs).count() == odd_docs.count()
     assert without_repeated_lines(empty_docs).count() == 0
+
+
+def test_short_runs_cover_every_passage_with_enough_words():
+    draw = random.Random(8)
+    for _ in range(200):
+        lines = [draw.choice([None, k, k, k]) for k in range(draw.randrange(12))]
+        words = [draw.randint(1, 6) for _ in lines]
+        runs = short_runs(lines, words)
+        for i, j in ((i, j) for j in range(len(lines)) for i in range(j + 1)):
+            inside = [k for k in range(i, j + 1) if lines[k] is not None]
+            covered = {k for a, b in runs if i <= a and b <= j for k in range(a, b + 1)}
+            assert covered.issuperset(inside) == (sum(words[k] for k in inside) >= 5 or not inside)
+
+
+def test_frequent_passages_of_short_lines_go_whole(spark):
+    # A made-up notice in lines of up to four words, with a blank line between two longer ones.
+    notice = "all rights are reserved\nby the\npublisher\nfive words are in this\n\nand five words in this"
+    docs = spark.createDataFrame([(k, f"own {k}\n{notice}\nend {k}") for k in range(12)], "doc_id long, text string")
+    for rare in (3, 100):
+        got = {r.doc_id: r.text for r in without_repeated_lines(docs, rare=rare).collect()}
+        assert got == {k: f"own {k}\nend {k}" if k else f"own 0\n{notice}\nend 0" for k in range(12)}
