@@ -1,10 +1,10 @@
 """Remove passages that an earlier document already has, line by line.
 
-Documents that overlap are found through lines that few documents share: each document is
-paired with the first holder of each such line. The two are aligned by patience diff, and
-the aligned blocks go from the later document. A passage that very many documents share
-needs no search for a partner: it goes from every document but the first that has it. It is
-found by its shortest runs of lines that have enough words, so short lines count together.
+Passages are found by their shortest runs of lines that have enough words, so short lines
+count together. Each document is paired with the first holder of each run that few documents
+share. The two are aligned by patience diff, and the aligned blocks go from the later document.
+A run that very many documents share needs no alignment: it goes from every document but the
+first that has it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from xxhash import xxh64_digest
 
 from droughtlens.session import new_output_dir
 
-# A line that occurs at most this often is rare.
+# A run of lines that occurs at most this often is rare.
 RARE_LINES = 100
 # Words that a block needs to be removed.
 BLOCK_WORDS = 5
@@ -151,16 +151,13 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     hashed.mapInArrow(add_runs, with_runs).write.parquet(path)
     coded = spark.read.parquet(path)
 
-    def shared(parts: DataFrame, by: str) -> DataFrame:
-        """Lines or runs that a document with a smaller key has too, with the first such key."""
-        holders = parts.groupBy(by).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("held")).where(
-            "last > first").drop("last")
-        return parts.join(holders, by).where("id > first")
-
-    lines = coded.select("id", "print", F.explode("lines").alias("line")).where("line is not null")
     runs = coded.select("id", "print", F.inline(F.arrays_zip("run", "start", "stop", "after")))
+    holders = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("held")).where(
+        "last > first").drop("last")
+    shared = runs.join(holders, "run").where("id > first")
 
-    pairs = shared(lines, "line").where(F.col("held") <= rare).select("id", "print", "first").distinct()
+    # The first holder of a run has the run itself, not just one of its lines.
+    pairs = shared.where(F.col("held") <= rare).select("id", "print", "first").distinct()
     met = (
         pairs.join(coded.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
         .join(coded, ["id", "print"]).select("id", "print", "lines", "words", "earlier")
@@ -177,7 +174,7 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
                 {"id": rows["id"], "print": rows["print"], "pos": gone, "after": after}, schema=to_arrow_schema(schema))
 
     aligned = met.mapInArrow(run, schema).select("id", "print", F.inline(F.arrays_zip("pos", "after")))
-    frequent = shared(runs, "run").where(F.col("held") > rare).select(
+    frequent = shared.where(F.col("held") > rare).select(
         "id", "print", "stop", "after", F.explode(F.sequence("start", "stop")).alias("pos")).select(
         "id", "print", "pos", F.when(F.col("pos") == F.col("stop"), F.col("after")).alias("after"))
     # One list a document, no longer than the document has lines. Blank lines between removed lines go too.

@@ -68,3 +68,11 @@ def test_frequent_passages_of_short_lines_go_whole(spark):
     for rare in (3, 100):
         got = {r.doc_id: r.text for r in without_repeated_lines(docs, rare=rare).collect()}
         assert got == {k: f"own {k}\nend {k}" if k else f"own 0\n{notice}\nend 0" for k in range(12)}
+
+
+def test_passage_is_found_where_its_lines_stand_alone_in_older_documents(spark):
+    passage = ["red green", "blue white", "black grey"]
+    rows = [(k, f"old {k}\n{line}\nend {k}") for k, line in enumerate(passage)]
+    rows += [(k, "\n".join([f"own {k}", *passage, f"last {k}"])) for k in (10, 11)]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {11: "own 11\nlast 11"}
