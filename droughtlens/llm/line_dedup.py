@@ -2,7 +2,8 @@
 
 Passages are found by their shortest runs of lines that have enough words, so short lines
 count together. Each document is paired with the first holder of each run that few documents
-share. The two are aligned by patience diff, and the aligned blocks go from the later document.
+share. The two are aligned by patience diff, and the aligned blocks go from the later document;
+so do passages that the alignment cannot reach, because they are repeated or in another order.
 A run that very many documents share needs no alignment: it goes from every document but the
 first that has it.
 """
@@ -70,10 +71,11 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
 
 
 def common_blocks(later: list, words: list[int], earlier: list, least: int = BLOCK_WORDS) -> list[int]:
-    """Places in ``later`` inside aligned blocks that have at least ``least`` words.
+    """Places in ``later`` inside blocks of at least ``least`` words that ``earlier`` has too.
 
     A block is a run of matches without a gap on either side; blank lines (None) beside
-    each other do not break it.
+    each other do not break it. Aligned blocks come first. An alignment is in order and
+    uses each line once, so the runs that it leaves are then looked up in all of ``earlier``.
     """
     gone, block, last = [], [], None
     for x, y in [*align(later, earlier), (None, None)]:
@@ -85,7 +87,14 @@ def common_blocks(later: list, words: list[int], earlier: list, least: int = BLO
             block = []
         block.append(x)
         last = (x, y)
-    return gone
+    done = set(gone)
+    left = [(i, j) for i, j in short_runs(later, words, least) if not done.issuperset(range(i, j + 1))]
+    if left:
+        # A line that only the earlier document has ends every common run, whatever its length.
+        known = dict(zip(later, words, strict=True))
+        there = {run_code(earlier, *r) for r in short_runs(earlier, [known.get(x, least) for x in earlier], least)}
+        done.update(k for i, j in left if run_code(later, i, j) in there for k in range(i, j + 1))
+    return sorted(done)
 
 
 def short_runs(lines: list, words: list[int], least: int = BLOCK_WORDS) -> list[tuple[int, int]]:

@@ -76,3 +76,29 @@ def test_passage_is_found_where_its_lines_stand_alone_in_older_documents(spark):
     rows += [(k, "\n".join([f"own {k}", *passage, f"last {k}"])) for k in (10, 11)]
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == dict(rows) | {11: "own 11\nlast 11"}
+
+
+def test_repeated_and_moved_passages_are_common_too():
+    assert common_blocks([1, 2, 8, 1, 2], [3, 3, 1, 3, 3], [7, 1, 2, 9]) == [0, 1, 3, 4]
+    assert common_blocks([8, 1, 2, 9], [1, 3, 3, 1], [1, 2, 6, 1, 2]) == [1, 2]
+    assert common_blocks([1, 2, 3, 4], [3, 3, 3, 3], [3, 4, 1, 2]) == [0, 1, 2, 3]
+
+
+def test_every_passage_of_an_earlier_document_goes_and_nothing_else(spark):
+    draw = random.Random(9)
+    texts = [[draw.randrange(9) for _ in range(draw.randrange(1, 12))] for _ in range(80)]
+    words = [1, 2, 3, 4, 6, 1, 2, 3, 2]
+    seen, want = set(), {}
+    for k, lines in enumerate(texts):
+        blocks = {(i, j): tuple(lines[i:j]) for j in range(len(lines) + 1) for i in range(j) if sum(words[x] for x in lines[i:j]) >= 5}
+        gone = {x for (i, j), block in blocks.items() if block in seen for x in range(i, j)}
+        want[k] = [x for place, x in enumerate(lines) if place not in gone]
+        seen.update(blocks.values())
+
+    def text(lines):
+        return "\n".join(" ".join([f"line{x}"] * words[x]) for x in lines)
+
+    docs = spark.createDataFrame([(k, text(lines)) for k, lines in enumerate(texts)], "doc_id long, text string")
+    for rare in (0, 4, 100):
+        got = {r.doc_id: r.text for r in without_repeated_lines(docs, rare=rare).collect()}
+        assert got == {k: text(lines) for k, lines in want.items()}
