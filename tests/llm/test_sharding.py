@@ -34,6 +34,15 @@ def test_exact_sizes_and_gapless_slots(spark, odd_docs, empty_docs):
     assert shuffle_into_shards(empty_docs).count() == 0
 
 
+def test_rows_that_share_a_key_are_placed_by_all_their_values(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, null, 7) AS doc_id", "concat('text ', id) AS text", "map(id, 1) AS extra")
+    placed = [
+        {(r.text, r.shard, r.slot) for r in shuffle_into_shards(rows, 4, block_rows=100).collect()}
+        for rows in (docs, docs.repartition(5, "text"), docs.orderBy(docs.text.desc()))]
+    assert len(placed[0]) == 3000 and placed[0] == placed[1] == placed[2]
+    assert len({text for text, _, _ in placed[0]}) == 3000
+
+
 def test_places_are_uniform(spark):
     rows = shuffle_into_shards(spark.range(20_000).withColumnRenamed("id", "doc_id"), 4, block_rows=1000).collect()
     first = np.array([r.slot for r in rows if r.shard == 0 and r.doc_id < 10_000])
