@@ -216,14 +216,22 @@ class ShardReader:
         if (self.places_of(self.keys[keyed]) != keyed[first][which]).any():
             raise ValueError(f"the index of {self.path} does not match its documents")
 
-    def documents(self) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """All documents in file order, a stretch at a time: first place and their ids."""
-        first = 0
+    def places_in_key_order(self) -> np.ndarray:
+        """Each document's place as the index gives it; null and repeated keys follow file order."""
+        places, keyed = np.arange(len(self.keys)), np.flatnonzero(~self.no_key)
+        first = keyed[np.unique(self.keys[keyed], return_index=True)[1]]
+        places[first] = self.places_of(self.keys[first])
+        return places
+
+    def documents(self) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """All documents in key order, a stretch at a time: number of the first, their places and their ids."""
+        first, places = 0, self.places_in_key_order()
         while first < len(self.keys):
-            start = self.offsets[first]
-            stop = max(first + 1, int(np.searchsorted(self.offsets, start + READ_IDS, "right")) - 1)
-            ids = self.ids(start, self.offsets[stop])
-            yield first, np.split(ids, self.offsets[first + 1:stop] - start)
+            stop = max(first + 1, int(np.searchsorted(self.offsets, self.offsets[first] + READ_IDS, "right")) - 1)
+            at = places[first:stop]
+            start = self.offsets[at.min()]
+            ids = self.ids(start, self.offsets[at.max() + 1])
+            yield first, at, [ids[i:j] for i, j in zip(self.offsets[at] - start, self.offsets[at + 1] - start, strict=True)]
             first = stop
 
 
@@ -278,10 +286,10 @@ def _read(manifest: DataFrame, ddl: str, columns) -> DataFrame:
             for shard in batch.to_pylist():
                 reader = ShardReader(shard["path"])
                 reader.check()
-                for first, ids in reader.documents():
-                    at = np.arange(first, first + len(ids))
+                for first, at, ids in reader.documents():
+                    held = slice(first, first + len(ids))
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array(reader.keys[at], mask=reader.no_key[at]),
+                        "doc_id": pa.array(reader.keys[held], mask=reader.no_key[held]),
                         "start": reader.offsets[at] + shard["base"], **columns(ids),
                     }, schema=to_arrow_schema(schema))
 

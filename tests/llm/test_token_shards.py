@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from droughtlens.llm import bpe
-from droughtlens.llm.token_shards import KeyIndex, look_up, read_token_shards, shard_digests, write_token_shards
+from droughtlens.llm.token_shards import KeyIndex, ShardReader, look_up, read_token_shards, shard_digests, write_token_shards
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,16 @@ def test_keyed_access(path, odd_docs):
     assert [k for k, _ in found] == [3, 3, 4]  # a repeated key gives each of its documents
 
 
+def test_documents_are_read_where_the_index_leads(path, spark):
+    docs = spark.createDataFrame([(k, f"document {k}" + " more" * k) for k in range(80)], "doc_id long, text string")
+    for shard in write_token_shards(docs, folder(), path, end_id=2).collect():
+        reader = ShardReader(shard.path)
+        plain = [reader.ids(*reader.offsets[k:k + 2]).tolist() for k in range(len(reader.keys))]
+        assert len(plain) > 1
+        reader.places_of = lambda keys: np.arange(len(keys))[::-1]
+        assert [x.tolist() for _, _, ids in reader.documents() for x in ids] == plain[::-1]
+
+
 def test_no_documents_give_no_shards(path, empty_docs):
     manifest = write_token_shards(empty_docs, folder(), path, end_id=2)
     assert manifest.count() == 0 and shard_digests(manifest).count() == 0
