@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from droughtlens.llm import (
     bpe,
     decontamination,
+    filter_audit,
     line_dedup,
     neighbours,
     quality,
@@ -89,3 +90,8 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 200 bytes that occur more than once."""
     return substring_dedup.removal_digests(table(spark, folder, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
