@@ -16,6 +16,7 @@ from droughtlens.llm import (
     filter_audit,
     line_dedup,
     neighbours,
+    phrases,
     quality,
     secret_scan,
     sharding,
@@ -95,3 +96,8 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
 def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove in every order, per language."""
     return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
