@@ -16,6 +16,7 @@ from droughtlens.llm import (
     filter_audit,
     line_dedup,
     neighbours,
+    packing,
     phrases,
     quality,
     secret_scan,
@@ -101,3 +102,8 @@ def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, cut and packed into sequences of at most 2048 tokens."""
+    return packing.packing_report(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 0, 2048)
