@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,8 +26,8 @@ from droughtlens.llm.rows import map_texts
 PIECE_CHARS = 2048
 # First window on either side of a join, in characters.
 WINDOW_CHARS = 16
-# Runs remembered in each of two generations by a worker process (some 50 MB each).
-REMEMBERED = 300_000
+# Bytes of runs and ids that a task remembers in each of two generations, and what an entry takes besides.
+REMEMBERED, ENTRY_BYTES = 16 << 20, 150
 
 # What Unicode calls White_Space; str.split() would also take U+001C to U+001F.
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -126,14 +125,15 @@ def encode_run(tokenizer: Tokenizer, run: str, piece_chars: int = PIECE_CHARS) -
 class RunMemory(dict):
     """Ids of runs as little-endian bytes, encoded on first sight.
 
-    Two generations bound the memory: a full one becomes the older, and what is
-    met again moves back into the younger. ``lead`` is how the vocabulary writes what
+    Two generations bound the memory: one that holds ``limit`` bytes becomes the older, and
+    what is met again moves back into the younger. ``lead`` is how the vocabulary writes what
     stands before each run.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]], width: str, limit: int = REMEMBERED,
                  lead: str = ""):
         self.encode_run, self.width, self.limit, self.older, self.lead = encode, width, limit, {}, lead
+        self.held = 0
         self.model, self.letters = tokenizer.model, letter_table(tokenizer)
         self.tails = {x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, width).tobytes() for x in ",."}
 
@@ -148,14 +148,13 @@ class RunMemory(dict):
                 ids = np.array([t.id for t in tokens], self.width).tobytes()
             else:
                 ids = np.array(self.encode_run(run), self.width).tobytes()
+        self.held += ENTRY_BYTES + len(run) + len(ids)
+        if self.held > self.limit:
+            self.older, self.held = dict(self), 0
+            self.clear()
         self[run] = ids
         return ids
 
-    def tidy(self) -> None:
-        if len(self) > self.limit:
-            self.older = dict(self)
-            self.clear()
-
 
 class RunEncoder:
     """Encodes texts run by run, for tokenizers that drop white space."""
@@ -166,17 +165,10 @@ class RunEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids that the tokenizer gives for the whole text."""
-        self.known.tidy()
         runs = SPACE.split(text) if SEPARATORS.search(text) else text.split()
         return np.frombuffer(b"".join(map(self.known.__getitem__, runs)), "<u4")
 
 
-@lru_cache(maxsize=2)
-def run_encoder(path: str) -> RunEncoder:
-    """One encoder per worker process, kept from task to task."""
-    return RunEncoder(path)
-
-
 def with_round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (array of int) and ``decoded`` (the text decoded from them).
 
@@ -186,7 +178,7 @@ def with_round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") ->
     """
 
     def make():
-        encoder = run_encoder(tokenizer_path)
+        encoder = RunEncoder(tokenizer_path)  # goes with its task
 
         def compute(texts):
             ids = [encoder.encode(x).tolist() for x in texts]
@@ -205,7 +197,7 @@ def token_digests(docs: DataFrame, tokenizer_path: str, text: str = "text") -> D
     """
 
     def make():
-        encoder = run_encoder(tokenizer_path)
+        encoder = RunEncoder(tokenizer_path)  # goes with its task
         decimal = [str(i) for i in range(encoder.tokenizer.get_vocab_size())]
 
         def compute(texts):

@@ -27,9 +27,9 @@ from droughtlens.llm.token_shards import mixed
 from droughtlens.session import stored
 
 # Windows that one subtree may hold, each some 60 bytes while it is built.
-BUDGET = 2 << 20
+BUDGET = 1 << 20
 # Text that a task cuts into windows at once.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 # A byte that no UTF-8 text has marks the end of a piece.
 END = b"\xff"
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)

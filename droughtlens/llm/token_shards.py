@@ -21,7 +21,6 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,8 +123,6 @@ class IdEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as the file holds them."""
-        self.first.tidy()
-        self.spaced.tidy()
         lines = []
         try:
             for line in text.split("\n"):
@@ -136,16 +133,11 @@ class IdEncoder:
         return self.line_break.join(lines)
 
 
-@lru_cache(maxsize=2)
-def id_encoder(path: str) -> IdEncoder:
-    return IdEncoder(path)
-
-
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int | None) -> dict | None:
     """One shard from batches of (key, text) in key order; None without rows."""
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
-    encoder, path = id_encoder(tokenizer), f"{base}/{uuid.uuid4().hex}"
+    encoder, path = IdEncoder(tokenizer), f"{base}/{uuid.uuid4().hex}"
     end = b"" if end_id is None else np.array([end_id], encoder.width).tobytes()
     size, keys, no_key, lengths = np.dtype(encoder.width).itemsize, [], [], []
     with store.open_output_stream(f"{path}.ids") as out:

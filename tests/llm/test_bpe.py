@@ -23,7 +23,7 @@ def test_pieces_join_to_what_the_whole_text_gives(path):
         some = ALPHABET[:draw.choice([3, 8, 20, len(ALPHABET)])]
         text = "".join(draw.choice(some) for _ in range(draw.choice([5, 60, 300])))
         size = draw.choice([4, 7, 20, 50])
-        encoder.known = bpe.RunMemory(whole, lambda run, size=size: bpe.encode_run(whole, run, size), "<u4", limit=50)
+        encoder.known = bpe.RunMemory(whole, lambda run, size=size: bpe.encode_run(whole, run, size), "<u4", limit=9000)
         assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
