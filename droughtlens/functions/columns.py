@@ -22,8 +22,8 @@ def _col(c) -> Column:
 def title_case(c) -> Column:
     """Upper-case each letter that follows a non-letter (or starts the text), lower the rest.
 
-    The text is split after every non-letter; each piece then starts at a word
-    boundary, so upper-casing its first character and lower-casing the rest gives
+    The text is split after every non-letter (a combining mark belongs to the letter
+    before it); each piece then starts at a word boundary, so upper-casing its first character and lower-casing the rest gives
     the title case without a per-row Python function. A letter whose upper case is
     several letters (as German sharp s) keeps only the first of them in upper case.
     """
@@ -31,7 +31,7 @@ def title_case(c) -> Column:
         first = F.upper(F.substring(piece, 1, 1))
         return F.concat(F.substring(first, 1, 1), F.lower(F.substring(first, 2, 9)), F.lower(F.substring(piece, 2, 1 << 30)))
 
-    pieces = F.split(_col(c), r"(?<=\P{L})", -1)
+    pieces = F.split(_col(c), r"(?<=[^\p{L}\p{M}])", -1)
     return F.array_join(F.transform(pieces, capitalised), "")
 
 
@@ -44,10 +44,11 @@ def clean_name(c) -> Column:
     """Clean a raw county name: '-', '/', '_' to spaces, drop ASCII apostrophes, trim, title-case.
 
     Inner double spaces and curly apostrophes survive on purpose: such names do not
-    match the zone list.
+    match the zone list. Names of ASCII letters and spaces, nearly all, take a short way
+    that is cheap enough to clean every row where it is read.
     """
     spaced = F.translate(_col(c), "-/_'", "   ")
-    return title_case(trim_white_space(spaced))
+    return F.when(spaced.rlike("^[A-Za-z ]*$"), F.initcap(F.trim(spaced))).otherwise(title_case(trim_white_space(spaced)))
 
 
 def nan_to_null(c) -> Column:

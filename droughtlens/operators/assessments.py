@@ -20,37 +20,14 @@ CASELOADS = (
 )
 
 
-def with_clean_names(df: DataFrame, raw: str = "raw_county", out: str = "county") -> DataFrame:
-    """Add the cleaned name of ``raw`` as ``out``, cleaning each distinct spelling once.
-
-    The spellings are a partial aggregate: each task sends only the names it saw. What is
-    cleaned is an aggregate's result, so later filters on the clean name cannot move the
-    cleaning back onto the rows. Whether the name table is broadcast is left to its
-    measured size.
-    """
-    names = df.groupBy(F.col(raw).alias("_raw")).agg(F.max(raw).alias("_text"))
-    table = names.where(F.col("_raw").isNotNull()).select("_raw", clean_name("_text").alias("_clean"))
-    return df.join(table, df[raw] == table["_raw"], "left").withColumn(out, F.col("_clean")).drop("_raw", "_clean")
-
-
-def normalise_reports(reports: DataFrame, lookup_names: bool = True) -> DataFrame:
-    """Needed columns only; raw county kept as ``raw_county``; NaN caseloads become null.
-
-    ``lookup_names`` cleans names through :func:`with_clean_names`; streams, which
-    have no table of all spellings, clean row by row.
-    """
-    base = reports.select(
+def normalise_reports(reports: DataFrame) -> DataFrame:
+    """Needed columns only, ``county`` cleaned and the raw one kept as ``raw_county``; NaN caseloads become null."""
+    return reports.select(
         "report_id", "facility_code",
-        F.col("county").alias("raw_county"),
+        F.col("county").alias("raw_county"), clean_name("county").alias("county"),
         "year", "month", "month_num",
         *[nan_to_null(c).alias(c) for c in CASELOADS],
     )
-    if lookup_names:
-        named = with_clean_names(base)
-    else:
-        named = base.withColumn("county", clean_name("raw_county"))
-    return named.select("report_id", "facility_code", "raw_county", "county", "year", "month", "month_num",
-                        *CASELOADS)
 
 
 def is_subtotal(cfg: StudyConfig = DEFAULT_CONFIG):

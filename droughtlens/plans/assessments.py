@@ -21,6 +21,7 @@ from droughtlens.functions import (
     sum_or_zero,
 )
 from droughtlens.operators.assessments import PREPARED_COLUMNS
+from droughtlens.operators.ranks import exact_median
 from droughtlens.plans.base_sql import MONTH_CASE, clean_sql, pearson_sql, with_stages
 from droughtlens.plans.study import Study
 from droughtlens.session import stored
@@ -181,6 +182,24 @@ FROM prepared WHERE gam_caseload_6_59 IS NOT NULL GROUP BY ALL
 """)
 
 
+def median_severity_by_zone(spark: SparkSession, base_path: str) -> DataFrame:
+    """Exact median of the severe share of GAM cases, per zone and year.
+
+    A zone holds a large part of all reports and nearly every report has a share of its own,
+    so the middle values are found by counting in ever smaller ranges.
+    """
+    p = Study(spark, base_path).prepared.select(
+        "county_type", "year", safe_divide("sam_caseload_6_59", "gam_caseload_6_59").alias("sam_rate"))
+    return exact_median(p, ["county_type", "year"], "sam_rate").withColumnRenamed("median", "median_sam_rate")
+
+
+MEDIAN_SEVERITY_BY_ZONE_SQL = with_stages("""
+SELECT county_type, year, count(*) AS n, median(sam_rate) AS median_sam_rate
+FROM (SELECT county_type, year, sam_caseload_6_59 / nullif(gam_caseload_6_59, 0) AS sam_rate FROM prepared) p
+WHERE sam_rate IS NOT NULL GROUP BY ALL
+""")
+
+
 def approx_median_gam_by_county(spark: SparkSession, base_path: str) -> DataFrame:
     """Approximate median GAM caseload per county and year (a quantile sketch; rank error 1e-4 of n)."""
     p = Study(spark, base_path).prepared.where(F.col("gam_caseload_6_59").isNotNull())
@@ -287,7 +306,7 @@ def table_profile(spark: SparkSession, base_path: str) -> DataFrame:
         keys = raw.select(clean_name("county").alias("county"), "year", "month", "_rows").groupBy(
             "county", "year", "month").agg(F.sum("_rows").alias("_rows"))
         parts.append(keys.agg(
-            F.sum("_rows").cast("long").alias("rows"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
             count_distinct_with_null("county").alias("counties"),
             F.array_join(F.array_sort(F.collect_set("county")), ", ").alias("county_list"),

@@ -17,7 +17,7 @@ def clean_sql(x: str) -> str:
     )
     return (
         "(SELECT array_to_string(list_transform(range(1, length(t) + 1), lambda i: "
-        r"CASE WHEN i = 1 OR NOT regexp_matches(substr(t, i - 1, 1), '\p{L}') "
+        r"CASE WHEN i = 1 OR NOT regexp_matches(substr(t, i - 1, 1), '[\p{L}\p{M}]') "
         "THEN upper(substr(t, i, 1)) ELSE lower(substr(t, i, 1)) END), '') "
         f"FROM (SELECT {trimmed} AS t))"
     )

@@ -27,6 +27,7 @@ from droughtlens.operators.models import (
     reduce_to_cells,
     variance_inflation,
 )
+from droughtlens.operators.ranks import with_row_number
 from droughtlens.plans.base_sql import pearson_sql, with_stages
 from droughtlens.plans.study import Study
 from droughtlens.session import checkpointer, new_output_dir, stored
@@ -34,8 +35,30 @@ from droughtlens.sources import write_csv
 
 
 def integrated_assessment_table(spark: SparkSession, base_path: str) -> DataFrame:
-    """The flagship: each prepared assessment with seasonal and trailing features (75 columns)."""
-    return Study(spark, base_path).integrated.select(*INTEGRATED_COLUMNS)
+    """The flagship: each prepared assessment with seasonal and trailing features (75 columns).
+
+    The table is stored in the work folder, as Parquet and as CSV with a header and 'NA'.
+    """
+    table = stored(Study(spark, base_path).integrated.select(*INTEGRATED_COLUMNS), "integrated_assessments")
+    export_integrated_csv(table, new_output_dir(spark, "integrated_assessments_csv"))
+    return table
+
+
+def numbered_assessments(spark: SparkSession, base_path: str) -> DataFrame:
+    """The integrated table in a fixed order, by county, year, month and report, each row with its number.
+
+    Two runs over the same tables number alike, so that extracts can be cited and compared.
+    """
+    table = Study(spark, base_path).integrated.select("report_id", *INTEGRATED_COLUMNS)
+    return with_row_number(table, ["county", "year", "month_num", "report_id"]).select(
+        "row_number", "report_id", "county", "year", "month_num", "gam_caseload_6_59", "total_rainfall", "drought_category")
+
+
+NUMBERED_ASSESSMENTS_SQL = with_stages("""
+SELECT row_number() OVER (ORDER BY county NULLS FIRST, year NULLS FIRST, month_num NULLS FIRST, report_id) AS row_number,
+       report_id, county, year, month_num, gam_caseload_6_59, total_rainfall, drought_category
+FROM integrated
+""")
 
 
 DROUGHT_FEATURE_COLUMNS = (

@@ -2,7 +2,8 @@
 
 ``Study(spark, path)`` reads the four tables under ``path`` and exposes each stage
 (panel, trailing indicators, seasonal scores, prepared assessments, integrated
-table) as a property. Nothing runs until an action; properties are memoised so a
+table) as a property. Nothing runs until an action, except that the climate features
+are stored when the integrated table is first asked for. Properties are memoised so a
 query that needs several stages builds each plan once, and Spark reuses shared
 exchanges between branches of the same plan.
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from droughtlens.config import DEFAULT_CONFIG, StudyConfig
 from droughtlens.operators import assessments as A
 from droughtlens.operators import feeds, integrate, panel, seasons, windows
+from droughtlens.session import stored
 from droughtlens.sources import Tables
 
 
@@ -74,7 +76,15 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return integrate.feature_table(self.aligned, self.snapshots)
+        """Climate features by assessment, stored: the join to the reports then knows how small they are.
+
+        The panel is stored first, since seasons and trailing windows both read it.
+        """
+        months = stored(self.panel, "panel").repartition("county")
+        scored = seasons.score_seasons(seasons.seasonal_aggregates(months, self.cfg), self.cfg)
+        return stored(integrate.feature_table(
+            seasons.align_seasons(scored, self.cfg),
+            integrate.snapshots(windows.trailing_indicators(months, self.cfg), self.cfg)), "climate_features")
 
     # -- assessment side --------------------------------------------------
     @cached_property

@@ -95,3 +95,9 @@ def test_outside_county_keeps_its_row(spark, base):
         assert rows[rid].total_rainfall is None
     assert rows[6].total_rainfall == 0.0
     assert rows[6].multi_indicator_drought == "Single Indicator"
+
+
+def test_profile_of_an_empty_table_counts_no_rows(spark, tmp_dir):
+    folder = write_tables(spark, tmp_dir, {"nutrition_reports": [], "weather_monthly": [], "climate_indices": []})
+    rows = pa.table_profile(spark, folder).collect()
+    assert len(rows) == 3 and all((r.rows, r.distinct_keys) == (0, 0) for r in rows)

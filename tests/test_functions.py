@@ -53,7 +53,7 @@ def test_clean_name(spark, raw, expected):
 
 
 def test_clean_name_is_idempotent(spark):
-    names = ["MURANG'A", "taita/taveta", "\tEmbu  ", "x-y_z/w", "Ba’zita  hills"]
+    names = ["A\u0130B", "\u01f0a", "MURANG'A", "taita/taveta", "\tEmbu  ", "x-y_z/w", "Ba’zita  hills"]
     df = spark.createDataFrame([(n,) for n in names], "c string").select(clean_name("c").alias("c"))
     once = [r[0] for r in df.collect()]
     twice = [r[0] for r in df.select(clean_name("c")).collect()]

@@ -93,13 +93,6 @@ def test_thresholds_only_where_the_slope_rises(spark):
     assert abs(fits["up"] - 2.2) < 0.25 and fits["down"] is fits["line"] is fits["noise"] is None
 
 
-def test_names_are_cleaned_once_a_spelling(spark, one_county):
-    df = integrated.summary_by_zone(spark, one_county)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    reports = [block for block in plan.split("\n") if "gam_caseload" in block and "array_join" in block]
-    assert not reports
-
-
 def test_feeds_without_conflicts_give_no_rows(spark, one_county):
     clean = feeds.weather_feed(spark.read.parquet(f"{one_county}/weather_monthly.parquet").where(F.col("month") == 4))
     assert feeds.conflicting_rows(clean, feeds.WEATHER_VALUES, "weather_monthly").count() == 0
