@@ -27,7 +27,7 @@ PIECE_CHARS = 2048
 # First window on either side of a join, in characters.
 WINDOW_CHARS = 16
 # Bytes of runs and ids that a task remembers in each of two generations, and what an entry takes besides.
-REMEMBERED, ENTRY_BYTES = 40 << 20, 150
+REMEMBERED, ENTRY_BYTES = 64 << 20, 150
 
 # What Unicode calls White_Space; str.split() would also take U+001C to U+001F.
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

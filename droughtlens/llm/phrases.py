@@ -28,8 +28,8 @@ from droughtlens.session import stored
 
 # Windows that one subtree may hold, each some 60 bytes while it is built.
 BUDGET = 1 << 20
-# Text that a task cuts into windows at once.
-TEXT_BYTES = 4 << 20
+# Text that a task cuts into windows at once: few enough different words for short sort keys.
+TEXT_BYTES = 3 << 20
 # A byte that no UTF-8 text has marks the end of a piece.
 END = b"\xff"
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
@@ -42,7 +42,13 @@ def words_of(texts: list[bytes]) -> list[bytes]:
 
 
 def sort_keys(ids: np.ndarray) -> list[np.ndarray]:
-    """The columns of ``ids`` two by two as 64-bit keys, the last first, as lexsort takes them."""
+    """The columns of ``ids`` in 64-bit keys, the last first, as lexsort takes them: one key if they fit, or two by two."""
+    bits = int(ids.max(initial=0)).bit_length()
+    if bits * ids.shape[1] <= 64:
+        key = np.zeros(len(ids), np.uint64)
+        for column in ids.T:
+            key = key << np.uint64(bits) | column
+        return [key]
     wide = [c.astype(np.uint64) for c in ids.T] + [np.zeros(len(ids), np.uint64)] * (ids.shape[1] % 2)
     return [a << np.uint64(32) | b for a, b in zip(wide[::2], wide[1::2], strict=True)][::-1]
 
@@ -50,7 +56,7 @@ def sort_keys(ids: np.ndarray) -> list[np.ndarray]:
 def merged(ids: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of ``ids`` in order, with their totals of ``n``."""
     keys = sort_keys(ids)
-    order = np.lexsort(keys)
+    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys)
     new = np.zeros(len(ids), bool)
     new[:1] = True
     for key in keys:
@@ -60,8 +66,8 @@ def merged(ids: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[order[first]], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def windows_of(words: list[bytes], depth: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct windows as rows of word numbers, 0 after their end; with the words and the windows' counts."""
+def windows_of(words: list[bytes], depth: int) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words, and every word's window as a row of their numbers, 0 after its end."""
     number = {END: 0}
     for word in dict.fromkeys(words):
         number.setdefault(word, len(number))
@@ -69,7 +75,7 @@ def windows_of(words: list[bytes], depth: int) -> tuple[list[bytes], np.ndarray,
     ids[:, 0] = np.fromiter(map(number.__getitem__, words), np.uint32, len(words))
     for i in range(1, min(depth, len(words))):
         ids[:-i, i] = np.where(ids[:-i, i - 1] > 0, ids[i:, 0], 0)
-    return [*number], *merged(ids[ids[:, 0] > 0], np.ones(np.count_nonzero(ids[:, 0]), np.int64))
+    return [*number], ids[ids[:, 0] > 0]
 
 
 def prefix_cells(words: list[bytes], ids: np.ndarray, part: str, cells: int) -> Iterator[np.ndarray]:
@@ -82,7 +88,7 @@ def prefix_cells(words: list[bytes], ids: np.ndarray, part: str, cells: int) ->
         yield (prefix % np.uint64(cells)).astype(np.int64)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
+def _slices(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     """Windows of (part, text) rows, a slice of one part at a time."""
     for batch in batches:
         for part in pc.unique(batch.column(0)).to_pylist():
@@ -99,7 +105,7 @@ def heavy_cells(texts: DataFrame, depth: int, cells: int, budget: int, most: int
     """
 
     def load(batches):
-        for part, words, ids, _ in _slices(batches, depth):
+        for part, words, ids in _slices(batches, depth):
             for level, cell in zip(range(1, depth), prefix_cells(words, ids, part, cells), strict=False):
                 held, n = np.unique(cell, return_counts=True)
                 large = n > len(ids) * budget / (2 * most)
@@ -127,7 +133,8 @@ def phrase_counts(docs: DataFrame, least: int, depth: int = 4, text: str = "text
     heavy = heavy_cells(texts, depth, cells, budget, most)
 
     def deal(batches):
-        for part, words, ids, n in _slices(batches, depth):
+        for part, words, ids in _slices(batches, depth):
+            ids, n = merged(ids, np.ones(len(ids), np.int64))
             group, deeper = np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
             for level, cell in enumerate(prefix_cells(words, ids, part, cells)):
                 group[deeper] = cell[deeper] * depth + level
