@@ -27,7 +27,7 @@ from droughtlens.llm.token_shards import mixed
 from droughtlens.session import stored
 
 # Windows that one subtree may hold, each some 60 bytes while it is built.
-BUDGET = 1 << 20
+BUDGET = 2 << 20
 # Text that a task cuts into windows at once: few enough different words for short sort keys.
 TEXT_BYTES = 3 << 20
 # A byte that no UTF-8 text has marks the end of a piece.
@@ -142,15 +142,15 @@ def phrase_counts(docs: DataFrame, least: int, depth: int = 4, text: str = "text
                     deeper &= np.isin(cell, heavy[level])
             order = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
+            found = {"part": [part] * len(cuts), "group": group[order[cuts]], "words": [], "windows": []}
             for rows in np.split(order, cuts[1:]) if len(cuts) else []:
                 used, own = np.unique(ids[rows], return_inverse=True)
                 # Number 0 stays the end of a window, also where no window ends early.
                 own = own.reshape(-1, depth) + (used[0] > 0)
-                yield pa.RecordBatch.from_pydict({
-                    "part": [part], "group": [int(group[rows[0]])],
-                    "words": [b" ".join(words[i] for i in used if i)],
-                    "windows": [np.column_stack([own, n[rows]]).astype("<u4").tobytes()],
-                })
+                found["words"].append(b" ".join([words[i] for i in used.tolist() if i]))
+                found["windows"].append(np.column_stack([own, n[rows]]).astype("<u4").tobytes())
+            if len(cuts):
+                yield pa.RecordBatch.from_pydict(found)
 
     def subtree(key, table):
         number, windows = {b"": 0}, []
