@@ -1,6 +1,7 @@
 """Sources and sinks: typed Parquet scans and header-addressed CSV."""
 
 from droughtlens.sources.csv_io import read_csv_by_header, write_csv
+from droughtlens.sources.csv_split import read_large_csv
 from droughtlens.sources.tables import SCHEMAS, Tables, conform, read_table
 
-__all__ = ["SCHEMAS", "Tables", "conform", "read_csv_by_header", "read_table", "write_csv"]
+__all__ = ["SCHEMAS", "Tables", "conform", "read_csv_by_header", "read_large_csv", "read_table", "write_csv"]
