@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,8 +37,9 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 Token = tuple[int, int, int]  # start, end, id
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a local file, neither truncating nor padding."""
+    """The tokenizer of a local file, neither truncating nor padding; a worker process keeps the last one."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
