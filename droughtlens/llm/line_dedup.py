@@ -200,14 +200,16 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Lines are equal if they are after trimming. Repeats within one document stay, as do
     documents without a key or text and rows that share a key. A document that is all
-    repeats keeps its row, with an empty text.
+    repeats keeps its row, with an empty text. An empty table stays empty. Of the other
+    columns, only one called ``lines_removed`` is replaced.
     """
-    repeated = find_repeated_lines(docs, key, text, rare, least)
+    names = [f"_repeated_{c}" for c in ("id", "print", "gone")]
+    repeated, gone = find_repeated_lines(docs, key, text, rare, least).toDF(*names), F.col(names[2])
     lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda _, k: ~F.array_contains("gone", k))
-    joined = docs.drop("lines_removed", "gone").join(
-        repeated, (docs[key] == repeated["id"]) & (F.xxhash64(docs[text]) == repeated["print"]), "left")
+    kept = F.filter(lines, lambda _, k: ~F.array_contains(gone, k))
+    joined = docs.drop("lines_removed").join(
+        repeated, (docs[key] == repeated[names[0]]) & (F.xxhash64(docs[text]) == repeated[names[1]]), "left")
     return joined.withColumns({
-        text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),
-        "lines_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")),
-    }).drop("id", "print", "gone")
+        text: F.when(gone.isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),
+        "lines_removed": F.when(gone.isNull(), 0).otherwise(F.size(gone)),
+    }).drop(*names)
