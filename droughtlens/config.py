@@ -57,6 +57,8 @@ class StudyConfig:
     # Rainy seasons: name -> months; the season's assessment (month, year offset).
     seasons: tuple = (("MAM", (3, 4, 5)), ("OND", (10, 11, 12)))
     season_assessment: tuple = (("MAM", 7, 0), ("OND", 2, 1))
+    # Rainy and dry seasons of the whole calendar year.
+    calendar_seasons: tuple = (("JF", (1, 2)), ("MAM", (3, 4, 5)), ("JJAS", (6, 7, 8, 9)), ("OND", (10, 11, 12)))
     # Snapshot month taken for each standard assessment month (same year).
     snapshot_months: tuple = ((1, 2), (6, 7))
     # Assessment month -> standard month, period label and season measured.

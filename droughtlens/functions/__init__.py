@@ -1,6 +1,6 @@
 """Column-level building blocks (all Spark built-ins)."""
 
-from droughtlens.functions.classify import anomaly_band, below_flag, multi_indicator_verdict
+from droughtlens.functions.classify import VERDICTS, anomaly_band, below_flag, multi_indicator_verdict
 from droughtlens.functions.columns import (
     clean_name,
     is_in,
@@ -8,6 +8,7 @@ from droughtlens.functions.columns import (
     lookup,
     mid_month_date,
     month_abbreviation,
+    month_lookup_map,
     month_number,
     nan_to_null,
     safe_divide,
@@ -23,6 +24,7 @@ from droughtlens.functions.stats import (
 )
 
 __all__ = [
+    "VERDICTS",
     "anomaly_band",
     "below_flag",
     "clean_name",
@@ -33,6 +35,7 @@ __all__ = [
     "lookup",
     "mid_month_date",
     "month_abbreviation",
+    "month_lookup_map",
     "month_number",
     "multi_indicator_verdict",
     "nan_to_null",

@@ -12,6 +12,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Combined verdicts, most severe first.
+VERDICTS = ("Severe Multi-Indicator", "Moderate Multi-Indicator", "Single Indicator", "No Drought")
+
+
 def anomaly_band(c, dry=DRY_BANDS, wet=WET_BANDS, normal: str = NORMAL_BAND) -> Column:
     """Drought/wetness band of a standardized value; a null value is 'Normal'.
 
@@ -41,9 +45,5 @@ def multi_indicator_verdict(drought_occurred, spei03, veg_stress, spei_threshold
     d = F.coalesce(_col(drought_occurred) == 1, F.lit(False))
     s = F.coalesce(_col(spei03) < F.lit(spei_threshold), F.lit(False))
     v = F.coalesce(_col(veg_stress) == 1, F.lit(False))
-    return (
-        F.when(d & s & v, F.lit("Severe Multi-Indicator"))
-        .when(d & (s | v), F.lit("Moderate Multi-Indicator"))
-        .when(d | s | v, F.lit("Single Indicator"))
-        .otherwise(F.lit("No Drought"))
-    )
+    severe, moderate, single, none = map(F.lit, VERDICTS)
+    return F.when(d & s & v, severe).when(d & (s | v), moderate).when(d | s | v, single).otherwise(none)

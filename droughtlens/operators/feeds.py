@@ -60,6 +60,12 @@ def collapse_feed(cleaned: DataFrame, values) -> DataFrame:
     return summary.where(_consistent(values)).select(*KEY, *[F.col(f"_min_{v}").alias(v) for v in values])
 
 
+def known_months(cleaned: DataFrame, values) -> DataFrame:
+    """One row per cleaned key, with null values where its rows disagree."""
+    summary = _key_summary(cleaned, values)
+    return summary.select(*KEY, *[F.when(_consistent(values), F.col(f"_min_{v}")).alias(v) for v in values])
+
+
 def feed_conflicts(cleaned: DataFrame, values, source: str) -> DataFrame:
     """Cleaned keys carrying two or more distinct rows, with how many and how many raw spellings."""
     # A struct is never null and compares its null fields as equal, so counting

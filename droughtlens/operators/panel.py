@@ -1,4 +1,4 @@
-"""County-month panel: lagged weather, calendar grid, merge with the index feed.
+"""County-month panel: lagged weather, full calendars, merge with the index feed.
 
 Lagging is done by shifting the weather KEY forward (a row for month m supplies
 month m + lag) before the per-key collapse, instead of densifying a calendar and
@@ -10,12 +10,12 @@ co-partitioned join with no extra exchange and no sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droughtlens.config import DEFAULT_CONFIG, StudyConfig
 from droughtlens.functions import month_abbreviation
-from droughtlens.operators.feeds import INDEX_VALUES, KEY, WEATHER_VALUES, collapse_feed
+from droughtlens.operators.feeds import INDEX_VALUES, KEY, WEATHER_VALUES, collapse_feed, known_months
 
 
 def month_ordinal(year, month) -> Column:
@@ -51,15 +51,24 @@ def lagged_weather(weather_rows: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -
     return collapsed.select(*KEY, F.col("mean_temp").alias("temp"), "total_precip")
 
 
-def calendar_grid(entities: DataFrame, first_year: int, last_year: int, entity: str = "county") -> DataFrame:
-    """Every entity x year x month of the range (distinct entities, then a generator)."""
-    first, last = first_year * 12, last_year * 12 + 11
-    return (
-        entities.select(entity).distinct()
-        .select(entity, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_ordinal"))
-        .select(entity, F.floor(F.col("_ordinal") / 12).cast("int").alias("year"),
-                (F.pmod(F.col("_ordinal"), F.lit(12)) + 1).cast("int").alias("month"))
-    )
+def fill_months(rows: DataFrame, values, first_year: int, last_year: int, entity: str = "county") -> DataFrame:
+    """Every month of the years for each entity of ``rows``, with null ``values`` where it has no row.
+
+    ``rows`` has one row per entity and month. Each row yields its own month and the empty ones
+    up to the next row, so there is no calendar to build and join. Rows outside the years only
+    tell that there is such an entity.
+    """
+    first, last = F.lit(first_year * 12), F.lit(last_year * 12 + 11)
+    in_order = Window.partitionBy(entity).orderBy("_own")
+    spans = rows.select(entity, month_ordinal("year", "month").alias("_own"), *values).withColumns({
+        "_from": F.when(F.row_number().over(in_order) == 1, first).otherwise(F.greatest("_own", first)),
+        "_to": F.least(F.lead("_own").over(in_order) - 1, last),
+    })
+    months = spans.where("_from <= _to").withColumn("_ordinal", F.explode(F.sequence("_from", "_to")))
+    return months.select(
+        entity, F.floor(F.col("_ordinal") / 12).cast("int").alias("year"),
+        (F.pmod(F.col("_ordinal"), F.lit(12)) + 1).cast("int").alias("month"),
+        *[F.when(F.col("_ordinal") == F.col("_own"), F.col(v)).alias(v) for v in values])
 
 
 def dense_lagged_weather(weather_rows: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -67,9 +76,14 @@ def dense_lagged_weather(weather_rows: DataFrame, cfg: StudyConfig = DEFAULT_CON
 
     Absent, conflicting or null months give nulls in the following month's row.
     """
-    grid = calendar_grid(weather_rows, cfg.grid_first_year, cfg.grid_last_year)
-    lagged = lagged_weather(weather_rows, cfg)
-    return grid.join(lagged, list(KEY), "left").select(*KEY, "temp", "total_precip")
+    # Rows outside the calendar have no values to give, but their county has a calendar.
+    inside = F.col("year").between(cfg.grid_first_year, cfg.grid_last_year) & F.col("month").between(1, 12)
+    rows = weather_rows.select(
+        "county", F.when(inside, F.col("year")).otherwise(cfg.grid_last_year + 1 + cfg.weather_lag_months).alias("year"),
+        F.when(inside, F.col("month")).otherwise(1).alias("month"), *[F.when(inside, F.col(v)).alias(v) for v in WEATHER_VALUES])
+    known = known_months(shift_months(rows, cfg.weather_lag_months), WEATHER_VALUES)
+    filled = fill_months(known, WEATHER_VALUES, cfg.grid_first_year, cfg.grid_last_year)
+    return filled.select(*KEY, F.col("mean_temp").alias("temp"), "total_precip")
 
 
 def study_indices(index_rows: DataFrame, zones: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

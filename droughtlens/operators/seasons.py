@@ -59,14 +59,14 @@ SEASONAL_AGGREGATE_COLUMNS = (
 )
 
 
-def score_seasons(seasonal: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Baselines over each county's seasons of the panel years, anomalies, bands and flags.
+def with_baselines(seasonal: DataFrame) -> DataFrame:
+    """Long-term means and spreads over each county's seasons of the panel years.
 
     The baseline window has no ordering: it spans every year of the county and
     season, the row itself and later years included.
     """
     g = Window.partitionBy("county", "rainy_season")
-    base = seasonal.withColumns({
+    return seasonal.withColumns({
         "rainfall_ltm": F.avg("total_rainfall").over(g),
         "rainfall_sd": F.stddev_samp("total_rainfall").over(g),
         "temp_ltm": F.avg("mean_temp").over(g),
@@ -75,6 +75,10 @@ def score_seasons(seasonal: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> Dat
         "ndvi_sd": F.stddev_samp("mean_ndvi").over(g),
         "vci_ltm": F.avg("mean_vci").over(g),
     })
+
+
+def against_baselines(base: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Anomalies, bands and flags of seasons that have their baselines beside them."""
     scored = base.withColumns({
         "rainfall_anomaly": safe_divide(F.col("total_rainfall") - F.col("rainfall_ltm"), F.col("rainfall_sd")),
         "temp_anomaly": safe_divide(F.col("mean_temp") - F.col("temp_ltm"), F.col("temp_sd")),
@@ -93,6 +97,11 @@ def score_seasons(seasonal: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> Dat
     })
 
 
+def score_seasons(seasonal: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Baselines over each county's seasons of the panel years, anomalies, bands and flags."""
+    return against_baselines(with_baselines(seasonal), cfg)
+
+
 SCORE_COLUMNS = (
     "county", "county_type", "year", "rainy_season",
     "total_rainfall", "rainfall_ltm", "rainfall_sd", "rainfall_anomaly", "rainfall_pct_normal",

@@ -9,10 +9,16 @@ single exchange and a single sort per county.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from droughtlens.config import DEFAULT_CONFIG, StudyConfig
+from droughtlens.operators.ranks import with_row_number
+
+# Rows of a long series that one task works on.
+RANGE_ROWS = 1_000_000
 
 
 def county_order(entity: str = "county"):
@@ -49,6 +55,25 @@ def trailing_indicators(panel: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, ent
     return flagged.withColumn("low_rain_months_6m", trailing("low_rain", 6, "sum", entity).cast("long"))
 
 
+def over_long_series(df: DataFrame, entity: str, order: list[str], k: int, make: Callable[[WindowSpec], dict[str, Column]],
+                     range_rows: int = RANGE_ROWS) -> DataFrame:
+    """``df`` with the columns that ``make`` computes over each row and the k - 1 rows before it.
+
+    An ordinary window puts all rows of an entity in one task. Here the table gets row numbers
+    in the order of entity and ``order``, and is cut into ranges of ``range_rows``; the last
+    k - 1 rows of a range also open the next one, where they serve as the rows before and are
+    then dropped. ``make`` gets the window frame. ``order`` should tell an entity's rows apart.
+    """
+    if not 1 <= k <= range_rows:
+        raise ValueError(f"a frame of {k} rows does not fit ranges of {range_rows}")
+    numbered = with_row_number(df, [entity, *order], "_number")
+    own = F.floor(F.col("_number") / range_rows)
+    opens_next = F.pmod("_number", F.lit(range_rows)) > range_rows - k
+    spread = numbered.withColumn("_range", F.explode(F.when(opens_next, F.array(own, own + 1)).otherwise(F.array(own))))
+    frame = Window.partitionBy(entity, "_range").orderBy("_number").rowsBetween(-(k - 1), 0)
+    return spread.withColumns(make(frame)).where(F.col("_range") == own).drop("_number", "_range")
+
+
 TRAILING_COLUMNS = (
     "county", "year", "month",
     "rainfall_3m", "rainfall_6m", "rainfall_9m", "rainfall_12m",

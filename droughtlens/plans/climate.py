@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from droughtlens.functions import count_true, round_half_even, safe_divide
+from droughtlens.functions import count_true, lookup, round_half_even, safe_divide
 from droughtlens.operators import feeds, panel, seasons
 from droughtlens.operators.integrate import FEATURE_KEY
 from droughtlens.operators.panel import PANEL_COLUMNS
@@ -42,6 +42,60 @@ def dense_lagged_weather(spark: SparkSession, base_path: str) -> DataFrame:
 DENSE_LAGGED_WEATHER_SQL = with_stages("SELECT county, year, month, temp, total_precip FROM dense_weather")
 
 
+def long_term_climate_trends(spark: SparkSession, base_path: str) -> DataFrame:
+    """Trend of seasonal rainfall and temperature since 1950, per weather county and calendar season.
+
+    The trend is the median of the slopes between every two years, per decade: single extreme
+    years hardly move it. A season that lacks a month has no value. A county and season has one
+    value a year at most, so its years fit in one array and the slopes are taken there.
+    """
+    s = Study(spark, base_path)
+    months = dense_lagged_weather(spark, base_path).withColumn(
+        "season", lookup("month", [(numbers, name) for name, numbers in s.cfg.calendar_seasons]))
+
+    def whole(value: str, total):
+        return F.when(F.count(value) == F.count(F.lit(1)), F.round(total(value), 6))
+
+    yearly = months.groupBy("county", "season", "year").agg(
+        whole("total_precip", F.sum).alias("rainfall"), whole("temp", F.avg).alias("temperature"))
+    values = yearly.unpivot(["county", "season", "year"], ["rainfall", "temperature"], "measure", "value").where("value IS NOT NULL")
+    series = values.groupBy("county", "season", "measure").agg(
+        F.count("*").alias("years"), F.avg("value").alias("average"),
+        F.array_sort(F.collect_list(F.struct("year", "value"))).alias("points"))
+
+    def slopes(point, place):
+        later = F.slice("points", place + 2, F.size("points"))
+        return F.transform(later, lambda other: 10 * (other["value"] - point["value"]) / (other["year"] - point["year"]))
+
+    sloped = series.withColumn("slopes", F.array_sort(F.flatten(F.transform("points", slopes))))
+    n = F.size("slopes")
+    middle = (F.get("slopes", F.floor((n - 1) / 2).cast("int")) + F.get("slopes", F.floor(n / 2).cast("int"))) / 2
+    return sloped.select(
+        "county", "season", "measure", "years", "average", F.when(n > 0, middle).alias("trend_per_decade"),
+        F.size(F.filter("slopes", lambda x: x > 0)).cast("long").alias("rising"),
+        F.size(F.filter("slopes", lambda x: x < 0)).cast("long").alias("falling"))
+
+
+LONG_TERM_CLIMATE_TRENDS_SQL = with_stages("""
+, yearly AS (
+  SELECT county, CASE WHEN month <= 2 THEN 'JF' WHEN month <= 5 THEN 'MAM' WHEN month <= 9 THEN 'JJAS' ELSE 'OND' END AS season,
+         year, CASE WHEN count(total_precip) = count(*) THEN round(sum(total_precip), 6) END AS rainfall,
+         CASE WHEN count(temp) = count(*) THEN round(avg(temp), 6) END AS temperature
+  FROM dense_weather GROUP BY ALL),
+points AS (
+  SELECT county, season, year, 'rainfall' AS measure, rainfall AS v FROM yearly WHERE rainfall IS NOT NULL
+  UNION ALL SELECT county, season, year, 'temperature', temperature FROM yearly WHERE temperature IS NOT NULL),
+pairs AS (
+  SELECT a.county, a.season, a.measure, median(10 * (b.v - a.v) / (b.year - a.year)) AS trend,
+         count(*) FILTER (WHERE b.v > a.v) AS rising, count(*) FILTER (WHERE b.v < a.v) AS falling
+  FROM points a JOIN points b ON a.county = b.county AND a.season = b.season AND a.measure = b.measure AND a.year < b.year
+  GROUP BY ALL)
+SELECT p.county, p.season, p.measure, count(*) AS years, avg(v) AS average, any_value(trend) AS trend_per_decade,
+       coalesce(any_value(rising), 0) AS rising, coalesce(any_value(falling), 0) AS falling
+FROM points p LEFT JOIN pairs USING (county, season, measure) GROUP BY ALL
+""")
+
+
 def conflicting_feed_rows(spark: SparkSession, base_path: str) -> DataFrame:
     """Delivered rows of county-months whose rows disagree, stored for the owner of the feed."""
     s = Study(spark, base_path)

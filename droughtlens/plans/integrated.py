@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from droughtlens.functions import (
+    VERDICTS,
     count_distinct_with_null,
     count_true,
     pearson,
     round_half_even,
     safe_divide,
 )
-from droughtlens.operators.integrate import INTEGRATED_COLUMNS
+from droughtlens.operators.integrate import INTEGRATED_COLUMNS, attach_features
 from droughtlens.operators.models import (
     RATIO_GRID,
     conditional_residuals,
@@ -30,7 +31,7 @@ from droughtlens.operators.models import (
 from droughtlens.operators.ranks import with_row_number
 from droughtlens.plans.base_sql import pearson_sql, with_stages
 from droughtlens.plans.study import Study
-from droughtlens.session import checkpointer, new_output_dir, stored
+from droughtlens.session import checkpointer, new_output_dir, stored, stored_with_counts
 from droughtlens.sources import write_csv
 
 
@@ -81,16 +82,18 @@ ASSESSMENT_DROUGHT_FEATURES_SQL = with_stages(f"SELECT {', '.join(DROUGHT_FEATUR
 
 
 def merge_quality_report(spark: SparkSession, base_path: str) -> DataFrame:
-    """One-row audit of how many assessments found seasonal and trailing data."""
+    """One-row audit of how many assessments found seasonal and trailing data.
+
+    Reports are prepared once and counted as they are stored.
+    """
     s = Study(spark, base_path)
-    before = s.prepared.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = s.integrated.agg(
+    prepared, before = stored_with_counts(s.prepared, "prepared_assessments", {"rows": F.count(F.lit(1))})
+    after = attach_features(prepared, s.features, s.cfg).agg(
         F.count(F.lit(1)).alias("rows_after"),
         F.count("total_rainfall").alias("with_seasonal"),
         F.count("rainfall_6m").alias("with_trailing"),
-    )
-    both = before.crossJoin(after)
-    return both.select(
+    ).withColumn("rows_before", F.lit(before["rows"]).cast("long"))
+    return after.select(
         "rows_before", "rows_after",
         "with_seasonal",
         round_half_even(safe_divide(F.col("with_seasonal") * 100.0, F.col("rows_before")), 1).alias("pct_seasonal"),
@@ -110,6 +113,43 @@ FROM (SELECT count(*) AS rows_before FROM prepared) b,
 """)
 
 
+def study_stage_counts(spark: SparkSession, base_path: str) -> DataFrame:
+    """Store the prepared and the integrated assessments, and return the row counts of both stages.
+
+    One row per stage and part of it: all rows, each assessment period, rows that found
+    climate data, complete cases and combined drought verdicts. The counts are taken while
+    the tables are written, so they cost no further pass and describe exactly these tables.
+    """
+    s = Study(spark, base_path)
+    rows = F.count(F.lit(1))
+    periods = dict.fromkeys([*(label for _, label in s.cfg.periods), s.cfg.other_period])
+    prepared, first = stored_with_counts(s.prepared, "prepared_assessments", {
+        "all": rows, "with zone": F.count("county_type"), "with GAM caseload": F.count("gam_caseload_6_59"),
+        **{p: count_true(F.col("assessment_period") == p) for p in periods}})
+    complete = F.expr("gam_caseload_6_59 IS NOT NULL AND total_rainfall IS NOT NULL AND rainfall_anomaly IS NOT NULL")
+    integrated = attach_features(prepared, s.features, s.cfg).select("report_id", *INTEGRATED_COLUMNS)
+    _, second = stored_with_counts(integrated, "integrated_assessments", {
+        "all": rows, "with seasonal climate": F.count("total_rainfall"), "with trailing climate": F.count("rainfall_6m"),
+        "complete cases": count_true(complete),
+        **{v: count_true(F.col("multi_indicator_drought") == v) for v in VERDICTS}})
+    counted = [("prepared", part, n) for part, n in first.items()] + [("integrated", part, n) for part, n in second.items()]
+    return spark.createDataFrame(counted, "stage string, part string, rows long")
+
+
+_STAGE_PARTS = {
+    "prepared": {
+        "all": "true", "with zone": "county_type IS NOT NULL", "with GAM caseload": "gam_caseload_6_59 IS NOT NULL",
+        **{p: f"assessment_period = '{p}'" for p in ("Post-Short-Rains", "Post-Long-Rains", "Post-Long-Rains-Late", "Other")}},
+    "integrated": {
+        "all": "true", "with seasonal climate": "total_rainfall IS NOT NULL", "with trailing climate": "rainfall_6m IS NOT NULL",
+        "complete cases": "gam_caseload_6_59 IS NOT NULL AND total_rainfall IS NOT NULL AND rainfall_anomaly IS NOT NULL",
+        **{v: f"multi_indicator_drought = '{v}'" for v in VERDICTS}},
+}
+STUDY_STAGE_COUNTS_SQL = with_stages("\nUNION ALL ".join(
+    f"SELECT '{stage}' AS stage, '{part}' AS part, count(*) FILTER (WHERE {rule}) AS rows FROM {stage}"
+    for stage, parts in _STAGE_PARTS.items() for part, rule in parts.items()))
+
+
 def unmatched_assessment_breakdown(spark: SparkSession, base_path: str) -> DataFrame:
     """Assessments without seasonal data, by year, raw month text and season measured."""
     i = Study(spark, base_path).integrated

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -65,6 +65,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_with_counts(df: DataFrame, name: str, counts: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """As ``stored``, with aggregates of the rows, taken while they are written.
+
+    They are observed in the tasks that write, whose results count once even if a lost
+    executor makes Spark run some again.
+    """
+    seen = Observation()
+    observed = df.observe(seen, *[value.alias(key) for key, value in counts.items()])
+    return stored(observed, name), seen.get
+
+
+def stored_in_buckets(df: DataFrame, name: str, keys: list[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a table that joins on all of ``keys`` can read without a shuffle.
+
+    The table lies in the work folder and in the session's catalog. With as many buckets as the
+    session has shuffle partitions (the default), the other side of a join is moved to it.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_output_dir(spark, name)
+    table = f"{name}_{path.rsplit('/', 1)[1]}"
+    # Rows are dealt out like the buckets, so that each is one file.
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def checkpointer(spark: SparkSession):
     """A function that checkpoints a DataFrame into the shared work folder (cutting its lineage)."""
     if not spark.sparkContext.getCheckpointDir():

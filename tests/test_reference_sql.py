@@ -6,14 +6,16 @@ import pytest
 
 from droughtlens.plans import assessments as pa
 from droughtlens.plans import climate as pc
+from droughtlens.plans import data_checks as pd
 from droughtlens.plans import integrated as pi
 from droughtlens.plans import response as pr
+from droughtlens.plans import sensitivity as ps
 from oracle import compare, data_dir
 
 
 def _pairs():
     out = []
-    for mod in (pa, pc, pi, pr):
+    for mod in (pa, pc, pd, pi, pr, ps):
         for name in sorted(dir(mod)):
             if name.endswith("_SQL") and hasattr(mod, name[:-4].lower()):
                 out.append((name[:-4].lower(), getattr(mod, name[:-4].lower()), getattr(mod, name)))
