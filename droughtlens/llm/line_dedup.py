@@ -1,11 +1,10 @@
 """Remove passages that an earlier document already has, line by line.
 
 Passages are found by their shortest runs of lines that have enough words, so short lines
-count together. Each document is paired with the first holder of each run that few documents
-share. The two are aligned by patience diff, and the aligned blocks go from the later document;
-so do passages that the alignment cannot reach, because they are repeated or in another order.
-A run that very many documents share needs no alignment: it goes from every document but the
-first that has it.
+count together. Each document is paired with the first holder of each run that it shares,
+however many documents share it, so pairs grow with the documents. The two are aligned by
+patience diff, and the aligned blocks go from the later document; so do passages that the
+alignment cannot reach, because they are repeated or in another order.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import struct
 from bisect import bisect_left
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,8 +21,6 @@ from xxhash import xxh64_digest
 
 from droughtlens.session import new_output_dir
 
-# A run of lines that occurs at most this often is rare.
-RARE_LINES = 100
 # Words that a block needs to be removed.
 BLOCK_WORDS = 5
 
@@ -124,78 +121,69 @@ def run_code(lines: list, first: int, last: int) -> int:
     return held[0] if len(held) == 1 else struct.unpack("<q", xxh64_digest(struct.pack(f"<{len(held)}q", *held)))[0]
 
 
-def behind_blanks(lines: list, k: int) -> int | None:
-    """The next line after ``k`` if only blank lines, and at least one, are between."""
-    after = k + 1
-    while after < len(lines) and lines[after] is None:
-        after += 1
-    return after if k + 1 < after < len(lines) else None
-
-
-def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", rare: int = RARE_LINES,
-                        least: int = BLOCK_WORDS) -> DataFrame:
-    """Per document and text with repeated passages: ``id``, ``print`` and ``gone``, the line numbers to remove."""
+def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = BLOCK_WORDS) -> DataFrame:
+    """Per document and text with repeated passages: ``id``, ``print`` and ``gone``, the numbers of their lines, ascending."""
     spark = docs.sparkSession
     line = F.split(F.col(text), "\n")
     hashes = F.transform(line, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
     counts = F.transform(line, lambda x: F.size(F.split(F.trim(x), r"\s+")))
     hashed = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("print"), hashes.alias("lines"), counts.alias("words"))
-    with_runs = T.StructType.fromDDL(
-        "id long, print long, lines array<long>, words array<int>, run array<long>, start array<int>, stop array<int>, after array<int>")
+    with_runs = T.StructType.fromDDL("id long, print long, lines array<long>, words array<int>, run array<long>")
 
     def add_runs(batches):
         for batch in batches:
             rows = batch.to_pydict()
-            runs = [short_runs(a, w, least) for a, w in zip(rows["lines"], rows["words"], strict=True)]
-            both = list(zip(rows["lines"], runs, strict=True))
-            yield pa.RecordBatch.from_pydict(rows | {
-                "run": [[run_code(a, *r) for r in found] for a, found in both],
-                "start": [[r[0] for r in found] for found in runs], "stop": [[r[1] for r in found] for found in runs],
-                "after": [[behind_blanks(a, r[1]) for r in found] for a, found in both],
-            }, schema=to_arrow_schema(with_runs))
+            runs = [[run_code(a, *r) for r in short_runs(a, w, least)] for a, w in zip(rows["lines"], rows["words"], strict=True)]
+            yield pa.RecordBatch.from_pydict(rows | {"run": runs}, schema=to_arrow_schema(with_runs))
 
     # Hashes of lines and runs are a tenth of the text; written once, they serve every step below.
     path = new_output_dir(spark, "line_hashes")
     hashed.mapInArrow(add_runs, with_runs).write.parquet(path)
     coded = spark.read.parquet(path)
 
-    runs = coded.select("id", "print", F.inline(F.arrays_zip("run", "start", "stop", "after")))
-    holders = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("held")).where(
-        "last > first").drop("last")
-    shared = runs.join(holders, "run").where("id > first")
-
     # The first holder of a run has the run itself, not just one of its lines.
-    pairs = shared.where(F.col("held") <= rare).select("id", "print", "first").distinct()
+    runs = coded.select("id", "print", F.explode("run").alias("run"))
+    holders = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("last > first").drop("last")
+    pairs = runs.join(holders, "run").where("id > first").select("id", "print", "first").distinct()
+    # The first holder comes last: rows with its lines, which may be many and long, are not shuffled again.
     met = (
-        pairs.join(coded.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
-        .join(coded, ["id", "print"]).select("id", "print", "lines", "words", "earlier")
+        pairs.join(coded.select("id", "print", "lines", "words"), ["id", "print"])
+        .join(coded.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
+        .select("id", "print", "lines", "words", "earlier")
     )
-    schema = T.StructType.fromDDL("id long, print long, pos array<int>, after array<int>")
+    schema = T.StructType.fromDDL("id long, print long, gone array<int>")
 
     def run(batches):
         for batch in batches:
-            rows = batch.to_pydict()
-            gone = [common_blocks(a, w, b, least) for a, w, b in zip(rows["lines"], rows["words"], rows["earlier"], strict=True)]
-            after = [[None if a[k] is None else behind_blanks(a, k) for k in found]
-                     for a, found in zip(rows["lines"], gone, strict=True)]
-            yield pa.RecordBatch.from_pydict(
-                {"id": rows["id"], "print": rows["print"], "pos": gone, "after": after}, schema=to_arrow_schema(schema))
-
-    aligned = met.mapInArrow(run, schema).select("id", "print", F.inline(F.arrays_zip("pos", "after")))
-    frequent = shared.where(F.col("held") > rare).select(
-        "id", "print", "stop", "after", F.explode(F.sequence("start", "stop")).alias("pos")).select(
-        "id", "print", "pos", F.when(F.col("pos") == F.col("stop"), F.col("after")).alias("after"))
-    # One list a document, no longer than the document has lines. Blank lines between removed lines go too.
-    listed = aligned.union(frequent).groupBy("id", "print").agg(
-        F.collect_set("pos").alias("gone"), F.collect_set(F.when(F.col("after").isNotNull(), F.struct("pos", "after"))).alias("gaps"))
-    closed = F.filter("gaps", lambda gap: F.array_contains("gone", gap["after"]))
-    blank = F.flatten(F.transform(closed, lambda gap: F.sequence(gap["pos"] + 1, gap["after"] - 1)))
-    return listed.select("id", "print", F.array_union("gone", blank).alias("gone"))
-
-
-def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", rare: int = RARE_LINES,
-                           least: int = BLOCK_WORDS) -> DataFrame:
+            gone = [common_blocks(*(value.as_py() for value in row), least)
+                    for row in zip(batch["lines"], batch["words"], batch["earlier"], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["print"], pa.array(gone, pa.list_(pa.int32()))], schema=to_arrow_schema(schema))
+
+    # One list a document, no longer than the document has lines.
+    places = met.mapInArrow(run, schema).select("id", "print", F.explode("gone").alias("place"))
+    return places.groupBy("id", "print").agg(F.array_sort(F.collect_set("place")).alias("gone"))
+
+
+def without_places(text: Column, gone: Column) -> Column:
+    """The lines of ``text`` without those numbered in ``gone`` (ascending), and without blank lines alone between them."""
+    before, after = F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.lit(None).cast("int")))
+    gaps = F.zip_with(before, after, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+    def kept(lines: Column) -> Column:
+        def between(gap: Column) -> Column:
+            part = F.slice(lines, gap["a"] + 2, F.coalesce(gap["b"], F.size(lines)) - gap["a"] - 1)
+            inside = (gap["a"] >= 0) & gap["b"].isNotNull()
+            return F.when(inside & ~F.exists(part, lambda x: F.trim(x) != ""), F.slice(lines, 1, 0)).otherwise(part)
+
+        return F.flatten(F.transform(gaps, between))
+
+    # Through a list of one, the text is split once, not once a gap.
+    return F.transform(F.array(F.split(text, "\n")), kept)[0]
+
+
+def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with passages removed that a document with a smaller key has, and ``lines_removed``.
 
     Lines are equal if they are after trimming. Repeats within one document stay, as do
@@ -203,13 +191,11 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     repeats keeps its row, with an empty text. An empty table stays empty. Of the other
     columns, only one called ``lines_removed`` is replaced.
     """
-    names = [f"_repeated_{c}" for c in ("id", "print", "gone")]
-    repeated, gone = find_repeated_lines(docs, key, text, rare, least).toDF(*names), F.col(names[2])
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda _, k: ~F.array_contains(gone, k))
+    names = [f"_repeated_{c}" for c in ("id", "print", "gone", "kept")]
+    repeated, gone, kept = find_repeated_lines(docs, key, text, least).toDF(*names[:3]), F.col(names[2]), F.col(names[3])
     joined = docs.drop("lines_removed").join(
         repeated, (docs[key] == repeated[names[0]]) & (F.xxhash64(docs[text]) == repeated[names[1]]), "left")
-    return joined.withColumns({
+    return joined.withColumn(names[3], F.when(gone.isNotNull(), without_places(F.col(text), gone))).withColumns({
         text: F.when(gone.isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),
-        "lines_removed": F.when(gone.isNull(), 0).otherwise(F.size(gone)),
+        "lines_removed": F.when(gone.isNull(), 0).otherwise(F.size(F.split(F.col(text), "\n")) - F.size(kept)),
     }).drop(*names)

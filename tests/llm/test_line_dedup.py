@@ -65,9 +65,18 @@ def test_frequent_passages_of_short_lines_go_whole(spark):
     # A made-up notice in lines of up to four words, with a blank line between two longer ones.
     notice = "all rights are reserved\nby the\npublisher\nfive words are in this\n\nand five words in this"
     docs = spark.createDataFrame([(k, f"own {k}\n{notice}\nend {k}") for k in range(12)], "doc_id long, text string")
-    for rare in (3, 100):
-        got = {r.doc_id: r.text for r in without_repeated_lines(docs, rare=rare).collect()}
-        assert got == {k: f"own {k}\nend {k}" if k else f"own 0\n{notice}\nend 0" for k in range(12)}
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert got == {k: f"own {k}\nend {k}" if k else f"own 0\n{notice}\nend 0" for k in range(12)}
+
+
+def test_very_many_repeated_lines_go_in_linear_time(spark):
+    lines = [f"line {k} of a very long list" for k in range(150_000)]
+    own = [f"only here {k}" for k in range(0, 150_000, 3)]
+    mixed = [x for k in range(0, 150_000, 3) for x in (lines[k], "", lines[k + 1], own[k // 3], lines[k + 2])]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(mixed))], "doc_id long, text string")
+    got = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
+    assert got[1].lines_removed == 0 and got[2].lines_removed == 200_000
+    assert got[2].text.split("\n") == own
 
 
 def test_passage_is_found_where_its_lines_stand_alone_in_older_documents(spark):
@@ -99,6 +108,5 @@ def test_every_passage_of_an_earlier_document_goes_and_nothing_else(spark):
         return "\n".join(" ".join([f"line{x}"] * words[x]) for x in lines)
 
     docs = spark.createDataFrame([(k, text(lines)) for k, lines in enumerate(texts)], "doc_id long, text string")
-    for rare in (0, 4, 100):
-        got = {r.doc_id: r.text for r in without_repeated_lines(docs, rare=rare).collect()}
-        assert got == {k: text(lines) for k, lines in want.items()}
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert got == {k: text(lines) for k, lines in want.items()}
