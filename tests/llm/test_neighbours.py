@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from droughtlens.llm.neighbours import nearest
+from droughtlens.llm.neighbours import CollisionIndex, nearest
 
 
 def brute(data, query, own, k=10):
@@ -28,6 +28,20 @@ def test_recall_order_and_distances(spark):
     assert [r.vec_id for r in sorted(rows, key=lambda r: r.rank) if r.query_id == 100] == list(range(3000, 3010))
 
 
+def test_bounded_search_returns_what_lies_within_the_bound():
+    draw = np.random.default_rng(4)
+    vectors, ids = draw.normal(size=(2000, 16)), np.arange(2000)
+    index = CollisionIndex(vectors, ids)
+    hits = wanted = 0
+    for own in range(0, 2000, 100):
+        best = brute(dict(zip(ids.tolist(), vectors, strict=True)), vectors[own], own, 6)
+        found, distances = index.search(vectors[own], own, 10, within=best[-1][0])
+        assert (distances <= best[-1][0] + 1e-9).all() and own not in found and (np.diff(distances) >= 0).all()
+        hits, wanted = hits + len(set(found.tolist()) & {i for _, i in best}), wanted + len(best)
+    assert hits / wanted > 0.97
+    assert index.search(vectors[5] + 100, -1, 10, within=0.5)[0].size == 0
+
+
 def test_unusable_vectors_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [None, 1.0]), (6, [inf, 1.0]),
