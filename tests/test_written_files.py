@@ -40,3 +40,13 @@ def test_stored_table_keeps_a_period_together(spark, tables):
     assert table.count() == 2000
     written = glob.glob(f"{work_dir(spark)}/integrated_assessments_csv/*/part-*")
     assert written and all(file.endswith(".csv.gz") for file in written)
+
+
+def test_csv_export_is_compressed_and_keeps_a_period_together(spark, tables):
+    export = pi.integrated_csv_export(spark, tables)
+    files = export.inputFiles()
+    assert files and all(file.endswith(".csv.gz") for file in files)
+    for file in files:
+        periods = _periods(spark.read.option("header", True).csv(file).collect())
+        assert len(periods) == len(set(periods))
+    assert export.count() == 2000
