@@ -10,7 +10,9 @@ import pytest
 
 from conftest import write_tables
 from droughtlens.plans import integrated as pi
+from droughtlens.plans.study_run import run_from_exports
 from droughtlens.session import work_dir
+from droughtlens.sources import read_table, write_csv
 
 COUNTIES = ["Kwale", "Embu", "Lamu", "Garissa"]
 
@@ -50,3 +52,13 @@ def test_csv_export_is_compressed_and_keeps_a_period_together(spark, tables):
         periods = _periods(spark.read.option("header", True).csv(file).collect())
         assert len(periods) == len(set(periods))
     assert export.count() == 2000
+
+
+def test_study_run_writes_compressed_data_sets(spark, tables, tmp_dir):
+    exports = {name: f"{tmp_dir}/{name}" for name in ("nutrition_reports", "weather_monthly", "climate_indices")}
+    for name, path in exports.items():
+        write_csv(read_table(spark, tables, name), path)
+    manifest = run_from_exports(spark, exports, read_table(spark, tables, "county_zones"), f"{tmp_dir}/out")
+    assert {r.dataset: r.rows for r in manifest.collect()}["integrated_assessment_table"] == 2000
+    written = glob.glob(f"{tmp_dir}/out/*/part-*")
+    assert written and all(file.endswith(".csv.gz") for file in written)
