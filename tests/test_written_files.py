@@ -62,3 +62,10 @@ def test_study_run_writes_compressed_data_sets(spark, tables, tmp_dir):
     assert {r.dataset: r.rows for r in manifest.collect()}["integrated_assessment_table"] == 2000
     written = glob.glob(f"{tmp_dir}/out/*/part-*")
     assert written and all(file.endswith(".csv.gz") for file in written)
+
+
+def test_only_numbered_columns_are_stored(spark, tables):
+    known = set(glob.glob(f"{work_dir(spark)}/numbered_rows/*"))
+    assert pi.numbered_assessments(spark, tables).count() == 2000
+    (new,) = set(glob.glob(f"{work_dir(spark)}/numbered_rows/*")) - known
+    assert len(spark.read.parquet(new).columns) < 12
