@@ -69,3 +69,12 @@ def test_only_numbered_columns_are_stored(spark, tables):
     assert pi.numbered_assessments(spark, tables).count() == 2000
     (new,) = set(glob.glob(f"{work_dir(spark)}/numbered_rows/*")) - known
     assert len(spark.read.parquet(new).columns) < 12
+
+
+def test_counted_stage_keeps_a_period_together(spark, tables):
+    known = set(glob.glob(f"{work_dir(spark)}/integrated_assessments/*"))
+    pi.study_stage_counts(spark, tables)
+    (new,) = set(glob.glob(f"{work_dir(spark)}/integrated_assessments/*")) - known
+    for file in spark.read.parquet(new).inputFiles():
+        periods = _periods(spark.read.parquet(file).collect())
+        assert len(periods) == len(set(periods))
