@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from droughtlens.functions import clean_name, is_in, month_lookup_map
@@ -52,8 +52,13 @@ def recent_caseload_level(spark: SparkSession, base_path: str) -> DataFrame:
     """
     p = Study(spark, base_path).prepared.where("gam_caseload_6_59 IS NOT NULL").select(
         "report_id", "county", "year", "month_num", "gam_caseload_6_59")
-    return over_long_series(p, "county", ["year", "month_num", "report_id"], RECENT_REPORTS, lambda frame: {
-        "recent_mean": F.when(F.count(F.lit(1)).over(frame) == RECENT_REPORTS, F.avg("gam_caseload_6_59").over(frame))})
+
+    def recent_mean(frame: WindowSpec) -> dict[str, Column]:
+        # The frame is added up anew for each row, so it holds one sum only; whether it is full is counted on the way.
+        so_far = F.row_number().over(frame.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return {"recent_mean": F.when(so_far >= RECENT_REPORTS, F.sum("gam_caseload_6_59").over(frame) / RECENT_REPORTS)}
+
+    return over_long_series(p, "county", ["year", "month_num", "report_id"], RECENT_REPORTS, recent_mean)
 
 
 RECENT_CASELOAD_LEVEL_SQL = with_stages("""
